@@ -3,9 +3,9 @@
 ``late_ticks`` needs, for every tick, the latest day among all ticks before it
 in feed order: a prefix maximum over the whole feed.  Instead of a window
 without partitions (which runs in a single task), the feed is range
-partitioned by ``seq``; each partition computes its own running maximum in one
-vectorized pass, and the maxima of all earlier partitions (one row per
-partition) are combined and joined back.
+partitioned by ``seq`` and checkpointed; each partition computes its own
+running maximum in one vectorized pass, and the maxima of all earlier
+partitions (one row per partition) are combined and joined back.
 """
 
 from __future__ import annotations
@@ -90,7 +90,10 @@ def late_ticks(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = distinct_ticks(ticks.select("seq", "ticker", "as_of"))
-    t = t.repartitionByRange(n, "seq").withColumn("part", F.spark_partition_id())
+    # Both branches below must see the same partition ids; range bounds come
+    # from sampling, so the partitioned feed is checkpointed once and read
+    # twice rather than recomputed.
+    t = t.repartitionByRange(n, "seq").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
     runs = t.sortWithinPartitions("seq").mapInPandas(_running_prior_max, _RUN_SCHEMA)
     part_max = t.groupBy("part").agg(F.max("as_of").alias("part_max"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
