@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from navflow.config import shared_dir
 from navflow.operators.joins import bounded_broadcast
 from navflow.runtime import ship_package
 
@@ -88,6 +89,7 @@ def late_ticks(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spark = ticks.sparkSession
     ship_package(spark)
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = distinct_ticks(ticks.select("seq", "ticker", "as_of"))
     # Both branches below must see the same partition ids; range bounds come

@@ -44,13 +44,13 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
-def nav_rows_from_valuations(valuations: DataFrame, shares: DataFrame) -> DataFrame:
+def nav_rows_from_valuations(valuations: DataFrame, shares: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """NAV per share rows from daily valuations and shares outstanding.
 
     ``nav_per_share = value / shares`` and ``daily_change_per_share =
     change / shares``, half away from zero to cents; ``daily_change`` is the
     change of the whole portfolio.  Rows where a stored measure overflows
-    DECIMAL(10,2) are dropped.
+    DECIMAL(10,2) are dropped.  Columns named in ``keep`` pass through.
     """
     v = shares_lookup(valuations, shares)
     v = (
@@ -68,4 +68,5 @@ def nav_rows_from_valuations(valuations: DataFrame, shares: DataFrame) -> DataFr
         F.col("change_pct").cast(STORED).alias("daily_change_pct"),
         F.col("daily_change_per_share").cast(STORED).alias("daily_change_per_share"),
         "value",
+        *(keep or []),
     )

@@ -85,16 +85,8 @@ def position_values(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def _positions_with_counts(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Positions carrying the investor's holding-row count ``n_inv_rows``."""
-    inv_rows = holdings.groupBy("investor_id").agg(F.count(F.lit(1)).alias("n_inv_rows"))
-    h = holdings.join(inv_rows, "investor_id")
-    prices = held_prices(ticks, holdings)
-    return salted_join(h, prices, ["ticker"], spread_by=K)
-
-
-def portfolio_value(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Value of each portfolio on the days its whole investor is priced.
+def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Gated portfolio values from a price table ``(as_of, ticker, price)``.
 
     An investor-day is complete when every holding row of the investor is
     priced, which is the same as every ticker of the investor's required set
@@ -102,7 +94,9 @@ def portfolio_value(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     A ticker missing from one portfolio therefore blocks the investor's
     other portfolios too.
     """
-    pos = _positions_with_counts(ticks, holdings)
+    inv_rows = holdings.groupBy("investor_id").agg(F.count(F.lit(1)).alias("n_inv_rows"))
+    h = holdings.join(inv_rows, "investor_id")
+    pos = salted_join(h, prices.select("as_of", "ticker", "price"), ["ticker"], spread_by=K)
     pos = pos.repartition("investor_id", "as_of")
     per_port = pos.groupBy(*K, "as_of").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("value"),
@@ -116,6 +110,11 @@ def portfolio_value(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
+def portfolio_value(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Value of each portfolio on the days its whole investor is priced."""
+    return portfolio_value_from_prices(held_prices(ticks, holdings), holdings)
+
+
 def add_daily_change(values: DataFrame) -> DataFrame:
     """Change and percent change against the previous valued day.
 
