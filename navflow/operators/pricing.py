@@ -72,7 +72,9 @@ def held_prices(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     held = bounded_broadcast(holdings.select("ticker").distinct())
     t = trading_day_ticks(ticks.select("seq", "ticker", "as_of", "price"))
     t = t.join(held, "ticker", "left_semi")
-    return latest_price(t).select("as_of", "ticker", "price")
+    # A fixed-width buffer (decimal price, long seq) keeps this a hash
+    # aggregate with map-side combining.
+    return t.groupBy("as_of", "ticker").agg(F.max_by("price", "seq").alias("price"))
 
 
 def position_values(ticks: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ Semantics, per investor:
   whatever its day: ``value - p`` and ``(value - p) / p * 100`` (half away from
   zero, 2 places) when ``p > 0``, else both 0.
 
-The stream is joined with the static holdings, so each tick row carries the
-``(portfolio, quantity)`` pairs of the investors that hold its ticker, then
-grouped by investor into ``applyInPandasWithState``.  Buffers, learned
+The stream is joined with the static holdings, one row per investor that
+needs the tick's ticker, carrying that investor's ``(portfolio, quantity)``
+pairs for the ticker (at most one per portfolio), then grouped by investor
+into ``applyInPandasWithState``.  Buffers, learned
 holdings, previous values and the last seq are kept in checkpointed state,
 so a restart continues exactly where it stopped.  All money is integer cents
 inside the state function.
@@ -50,8 +51,7 @@ STATE_SCHEMA = T.StructType([T.StructField("json", T.StringType())])
 _OUT_COLS = [f.name for f in OUTPUT_SCHEMA.fields]
 
 
-def _cents(x: Decimal) -> int:
-    return int((Decimal(x) * 100).to_integral_value())
+_EPOCH = dt.date(1970, 1, 1)
 
 
 def _pct_hundredths(change: int, prev: int) -> int:
@@ -65,45 +65,53 @@ def _money(cents: int) -> Decimal:
 
 
 def value_investor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of one investor for one micro-batch."""
+    """State function of one investor for one micro-batch.
+
+    Rows are one per (investor, tick): seq, ticker, day (days since
+    1970-01-01), cents (price in cents), n_required, and the ticker's
+    ``(portfolio_id, quantity)`` pairs of this investor as JSON text in
+    ``positions``, parsed only the first time the investor sees the ticker.
+    """
     (investor_id,) = key
     if state.exists:
         st = json.loads(state.get[0])
+        st["buf"] = {int(k): v for k, v in st["buf"].items()}
     else:
         st = {"max_seq": None, "buf": {}, "hold": {}, "prev": {}}
     frames = [b for b in batches if not b.empty]
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.drop_duplicates(subset=["seq", "portfolio_id"]).sort_values(["seq", "portfolio_id"], kind="stable")
+    rows = pd.concat(frames, ignore_index=True).drop_duplicates(subset=["seq"]).sort_values("seq", kind="stable")
     max_seq = st["max_seq"]
     if max_seq is not None:
         rows = rows[rows["seq"] > max_seq]
+    if rows.empty:
+        return
     buf, hold, prev = st["buf"], st["hold"], st["prev"]
+    known = {t for port in hold.values() for t in port}
+    n_required = int(rows["n_required"].iloc[0])
     out: list[tuple] = []
-    n_required = None
-    for seq, grp in rows.groupby("seq", sort=True):
-        first = grp.iloc[0]
-        n_required = int(first["n_required"])
-        ticker = first["ticker"]
-        day = first["as_of"].isoformat()
-        price = _cents(first["price"])
-        for port, qty in zip(grp["portfolio_id"], grp["quantity"]):
-            hold.setdefault(port, {})[ticker] = int(qty)
+    for seq, ticker, day, price, positions in zip(
+        rows["seq"].tolist(), rows["ticker"].tolist(), rows["day"].tolist(), rows["cents"].tolist(),
+        rows["positions"].tolist(),
+    ):
+        if ticker not in known:
+            for pos in json.loads(positions):
+                hold.setdefault(pos["portfolio_id"], {})[ticker] = int(pos["quantity"])
+            known.add(ticker)
         day_buf = buf.setdefault(day, {})
         day_buf[ticker] = price
         if len(day_buf) == n_required:
+            as_of = _EPOCH + dt.timedelta(days=day)
             for port in sorted(hold):
                 value = sum(q * day_buf[t] for t, q in hold[port].items())
                 p = prev.get(port, 0)
                 change = value - p if p > 0 else 0
                 pct = _pct_hundredths(change, p) if p > 0 else 0
-                out.append((investor_id, port, dt.date.fromisoformat(day), _money(value), _money(change),
-                            _money(pct), int(seq)))
+                out.append((investor_id, port, as_of, _money(value), _money(change), _money(pct), seq))
                 prev[port] = value
             del buf[day]
-        max_seq = int(seq)
-    st["max_seq"] = max_seq
+    st["max_seq"] = int(rows["seq"].iloc[-1])
     state.update((json.dumps(st, separators=(",", ":")),))
     if out:
         yield pd.DataFrame(out, columns=_OUT_COLS)
@@ -115,8 +123,14 @@ def valuation_stream(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     n_req = holdings.select("investor_id", "ticker").distinct().groupBy("investor_id").agg(
         F.count(F.lit(1)).alias("n_required")
     )
-    held = holdings.join(n_req, "investor_id").select("investor_id", "portfolio_id", "ticker", "quantity", "n_required")
-    t = ticks.select("seq", "ticker", "as_of", "price").filter(is_trading_day("as_of"))
+    held = holdings.groupBy("investor_id", "ticker").agg(
+        F.to_json(F.collect_list(F.struct("portfolio_id", "quantity"))).alias("positions")
+    ).join(n_req, "investor_id")
+    t = ticks.filter(is_trading_day("as_of")).select(
+        "seq", "ticker",
+        F.datediff("as_of", F.lit("1970-01-01").cast("date")).alias("day"),
+        (F.col("price") * 100).cast("long").alias("cents"),
+    )
     joined = t.join(held, "ticker")
     return joined.groupBy("investor_id").applyInPandasWithState(
         value_investor, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
