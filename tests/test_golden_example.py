@@ -181,3 +181,12 @@ def test_report_prints_na_for_missing_statistics(spark, scratch_dir):
     assert "   Standard Deviation: n/a" in lines
     assert lines[lines.index("4. Period (2020-2024) Statistics:") + 1] == "   Average NAV per Share: n/a"
     assert lines[-1] == "   2019-03-01: 5.00"
+
+
+def test_event_time_valuation_equals_batch_on_closed_days(spark, folder13, scratch_dir):
+    rows = stream_jobs.stream_daily_valuation(spark, folder13, out_dir=scratch_dir, lateness="1 day").collect()
+    got = _as_map(rows)
+    # The feed is in day order, so every closed day matches the batch job.
+    # The watermark ends one day behind the newest tick day (2024-01-03), so
+    # the windows of 2024-01-02 and 2024-01-03 are still open.
+    assert got == {k: v for k, v in FIRST_13.items() if k[1] < D(2024, 1, 2)}
