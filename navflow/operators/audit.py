@@ -36,9 +36,13 @@ def tick_corrections(ticks: DataFrame) -> DataFrame:
     Columns: as_of, ticker, n_ticks (distinct seqs), n_prices, first_price
     (lowest seq), last_price (highest seq).
     """
-    t = ticks.select("seq", "as_of", "ticker", "price")
-    per_price = t.groupBy("as_of", "ticker", "price").agg(
-        F.countDistinct("seq").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
+    # One shuffle: every later grouping refines (as_of, ticker), so all of
+    # them run on this partitioning.  Copies of a seq collapse in the first
+    # grouping.
+    t = ticks.select("seq", "as_of", "ticker", "price").repartition("as_of", "ticker")
+    per_seq = t.groupBy("as_of", "ticker", "price", "seq").agg(F.count(F.lit(1)).alias("copies"))
+    per_price = per_seq.groupBy("as_of", "ticker", "price").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
     )
     g = per_price.groupBy("as_of", "ticker").agg(
         F.sum("n").alias("n_ticks"),
