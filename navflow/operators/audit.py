@@ -121,3 +121,19 @@ def redelivered(feeds: dict[str, DataFrame]) -> DataFrame:
         for name, df in feeds.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def nav_history_gaps(nav: DataFrame) -> DataFrame:
+    """Trading days inside each portfolio's stored span that have no NAV row.
+
+    The span runs from the portfolio's first to its last stored day.  Days
+    are generated per portfolio from that span (bounded by the calendar,
+    not by the data volume) and anti-joined with the history on the full
+    key.  Columns: investor_id, portfolio_id, as_of.
+    """
+    from navflow.functions import is_trading_day
+
+    keys = ["investor_id", "portfolio_id"]
+    spans = nav.groupBy(*keys).agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi"))
+    days = spans.select(*keys, F.explode(F.sequence("lo", "hi")).alias("as_of")).filter(is_trading_day("as_of"))
+    return days.join(nav.select(*keys, "as_of"), [*keys, "as_of"], "left_anti")

@@ -285,6 +285,11 @@ def nav_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str | Non
     return nav_store.read_partitioned(spark, path)
 
 
+def nav_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days missing from each portfolio's stored NAV history."""
+    return audit.nav_history_gaps(_t(spark, data_dir, "nav_history"))
+
+
 def nav_period_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """NAV rows inside the 2020-2024 reporting period."""
     return stats.period_filter(_t(spark, data_dir, "nav_history"))
