@@ -13,6 +13,8 @@ from navflow.functions.json_fields import (
 from navflow.functions.money import (
     div_half_up,
     fits_decimal,
+    money_div_half_up,
+    percent_half_up,
     round_half_up,
 )
 
@@ -22,6 +24,8 @@ __all__ = [
     "field_type",
     "is_absent",
     "fits_decimal",
+    "money_div_half_up",
+    "percent_half_up",
     "is_json_object",
     "is_number_type",
     "is_trading_day",

@@ -44,3 +44,40 @@ def fits_decimal(x: Column, precision: int = 10, scale: int = 2) -> Column:
     """
     limit = Decimal(10 ** (precision - scale)) - Decimal(1).scaleb(-scale)
     return x.isNull() | (F.abs(x) <= F.lit(limit))
+
+
+# Magnitudes below which the integer paths cannot overflow a long.
+_LONG_SAFE = 2**61
+
+
+def _half_up_long(n: Column, d: Column) -> Column:
+    """Half-away-from-zero ``n / d`` for longs with ``d > 0`` (no overflow)."""
+    q = F.call_function("div", F.abs(n) * 2 + d, d * 2)
+    return F.when(n < 0, -q).otherwise(q)
+
+
+def money_div_half_up(money: Column, divisor: Column) -> Column:
+    """``money / divisor`` to cents, half away from zero; ``divisor`` a positive long.
+
+    Money at two places is its integer cents; while the cents and the divisor
+    are below 2**61 the rounding is done in long arithmetic, otherwise in
+    exact decimals.  Result ``decimal(38,2)``; NULL for NULL inputs.
+    """
+    cents = (money * 100).try_cast("long")
+    safe = (F.abs(money) < F.lit(Decimal(_LONG_SAFE // 100))) & (divisor > 0) & (divisor < F.lit(_LONG_SAFE))
+    fast = (_half_up_long(cents, divisor).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+    return F.when(safe, fast).otherwise(div_half_up(money, divisor, 2))
+
+
+def percent_half_up(change: Column, base: Column) -> Column:
+    """``change / base * 100`` to two places, half away from zero; ``base > 0``.
+
+    Both are money at two places; in cents the percent in hundredths is
+    ``change_cents * 10000 / base_cents``, done in longs while that cannot
+    overflow and in exact decimals otherwise.  Result ``decimal(38,2)``.
+    """
+    c = (change * 100).try_cast("long")
+    b = (base * 100).try_cast("long")
+    safe = (F.abs(change) < F.lit(Decimal(_LONG_SAFE // 10**6))) & (base > 0) & (base < F.lit(Decimal(_LONG_SAFE // 100)))
+    fast = (_half_up_long(c * 10000, b).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+    return F.when(safe, fast).otherwise(div_half_up(change, base, 2, scale_by=100))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.config import STORED
-from navflow.functions import div_half_up, fits_decimal
+from navflow.functions import fits_decimal, money_div_half_up
 from navflow.operators.joins import bounded_broadcast
 from navflow.operators.messages import shares_lookup
 
@@ -54,8 +54,8 @@ def nav_rows_from_valuations(valuations: DataFrame, shares: DataFrame, keep: lis
     """
     v = shares_lookup(valuations, shares)
     v = (
-        v.withColumn("nav_per_share", div_half_up(F.col("value"), F.col("shares"), 2))
-        .withColumn("daily_change_per_share", div_half_up(F.col("change"), F.col("shares"), 2))
+        v.withColumn("nav_per_share", money_div_half_up(F.col("value"), F.col("shares")))
+        .withColumn("daily_change_per_share", money_div_half_up(F.col("change"), F.col("shares")))
     )
     fits = (
         fits_decimal(F.col("nav_per_share")) & fits_decimal(F.col("change"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.config import MONEY
-from navflow.functions import div_half_up, is_trading_day
+from navflow.functions import is_trading_day, percent_half_up
 from navflow.operators.joins import bounded_broadcast, salted_join
 
 K = ["investor_id", "portfolio_id"]
@@ -131,7 +131,7 @@ def add_daily_change(values: DataFrame) -> DataFrame:
     positive = F.col("_prev") > 0
     change = F.when(positive, F.col("value") - F.col("_prev")).otherwise(F.lit(0))
     v = v.withColumn("change", change.cast(MONEY))
-    pct = div_half_up(F.col("change"), F.col("_prev"), places=2, scale_by=100)
+    pct = percent_half_up(F.col("change"), F.col("_prev"))
     v = v.withColumn("change_pct", F.when(positive, pct).otherwise(F.lit(0)).cast(MONEY))
     return v.drop("_prev")
 
