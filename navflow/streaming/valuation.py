@@ -25,6 +25,7 @@ inside the state function.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 from collections.abc import Iterator
 from decimal import Decimal
@@ -64,9 +65,15 @@ def _money(cents: int) -> Decimal:
     return Decimal(cents).scaleb(-2)
 
 
-def value_investor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def value_investor(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, open_days: int | None = None
+) -> Iterator[pd.DataFrame]:
     """State function of one investor for one micro-batch.
 
+    With ``open_days`` set, buffers of days more than that many days older
+    than the newest day the investor has seen are dropped after the batch,
+    which bounds the state; by default incomplete days wait for ever.
+
     Rows are one per (investor, tick): seq, ticker, day (days since
     1970-01-01), cents (price in cents), n_required, and the ticker's
     ``(portfolio_id, quantity)`` pairs of this investor as JSON text in
@@ -112,13 +119,22 @@ def value_investor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
                 prev[port] = value
             del buf[day]
     st["max_seq"] = int(rows["seq"].iloc[-1])
+    if open_days is not None:
+        newest = max(int(rows["day"].max()), st.get("newest", -(10**9)))
+        st["newest"] = newest
+        for day in [d for d in buf if d < newest - open_days]:
+            del buf[day]
     state.update((json.dumps(st, separators=(",", ":")),))
     if out:
         yield pd.DataFrame(out, columns=_OUT_COLS)
 
 
-def valuation_stream(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Streaming valuations from a tick stream and static holdings."""
+def valuation_stream(ticks: DataFrame, holdings: DataFrame, open_days: int | None = None) -> DataFrame:
+    """Streaming valuations from a tick stream and static holdings.
+
+    ``open_days`` optionally expires incomplete day buffers (see
+    ``value_investor``); the default keeps them, as the live service does.
+    """
     ship_package(ticks.sparkSession)
     n_req = holdings.select("investor_id", "ticker").distinct().groupBy("investor_id").agg(
         F.count(F.lit(1)).alias("n_required")
@@ -132,6 +148,7 @@ def valuation_stream(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
         (F.col("price") * 100).cast("long").alias("cents"),
     )
     joined = t.join(held, "ticker")
+    func = value_investor if open_days is None else functools.partial(value_investor, open_days=open_days)
     return joined.groupBy("investor_id").applyInPandasWithState(
-        value_investor, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        func, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
