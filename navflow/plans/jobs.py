@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from navflow.config import run_dir
 from navflow.operators import audit, dimensions, messages, nav, pricing, report, stats
 from navflow.sources import feeds, nav_store, reports
+from navflow.sources.versioned import VersionedTable
 from navflow.sources.tables import read_table
 
 # ------------------------------------------------------------------ helpers
@@ -347,15 +348,19 @@ def portfolio_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def dimension_upsert_investors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Investor dimension from its change feed; newest valid row wins; stored."""
-    inv = dimensions.upsert_investors(_t(spark, data_dir, "investor_updates"))
-    return _write_read(inv, _out(spark, "investors", out_dir))
+    """Investor dimension from its change feed; newest valid row wins; stored.
+
+    The feed is merged with the stored table (if ``out_dir`` holds one), so
+    loading the same feed again changes nothing.
+    """
+    store = VersionedTable(spark, _out(spark, "investors", out_dir))
+    return store.write(dimensions.upsert_investors(_t(spark, data_dir, "investor_updates"), store.read()))
 
 
 def dimension_upsert_portfolios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Portfolio dimension from its change feed; newest valid row wins; stored."""
-    port = dimensions.upsert_portfolios(_t(spark, data_dir, "portfolio_updates"))
-    return _write_read(port, _out(spark, "portfolios", out_dir))
+    store = VersionedTable(spark, _out(spark, "portfolios", out_dir))
+    return store.write(dimensions.upsert_portfolios(_t(spark, data_dir, "portfolio_updates"), store.read()))
 
 
 def portfolio_link_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -363,7 +368,7 @@ def portfolio_link_table(spark: SparkSession, data_dir: str, out_dir: str | None
     inv = dimensions.upsert_investors(_t(spark, data_dir, "investor_updates"))
     port = dimensions.upsert_portfolios(_t(spark, data_dir, "portfolio_updates"))
     links = dimensions.link_table(_t(spark, data_dir, "portfolio_links"), inv, port)
-    return _write_read(links, _out(spark, "links", out_dir))
+    return VersionedTable(spark, _out(spark, "links", out_dir)).write(links)
 
 
 def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,13 +382,22 @@ def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load and check all three dimensions; returns links with attributes.
 
-    Writes investors, portfolios, links and the integrity violations.  Each
-    table is merged with what is already stored there, so loading the same
+    Writes investors, portfolios, links and the integrity violations under
+    ``out_dir``.  Investors and portfolios are merged with the versions
+    already stored there, newest valid seq winning, and links are the
+    distinct stored and new links whose ids both exist, so loading the same
     feeds again changes nothing.
     """
     root = _out(spark, "dimensions", out_dir)
-    inv = _write_read(dimensions.upsert_investors(_t(spark, data_dir, "investor_updates")), f"{root}/investors")
-    port = _write_read(dimensions.upsert_portfolios(_t(spark, data_dir, "portfolio_updates")), f"{root}/portfolios")
-    links = _write_read(dimensions.link_table(_t(spark, data_dir, "portfolio_links"), inv, port), f"{root}/links")
-    _write_read(integrity_violations(spark, data_dir), f"{root}/violations")
+    inv_store = VersionedTable(spark, f"{root}/investors")
+    port_store = VersionedTable(spark, f"{root}/portfolios")
+    link_store = VersionedTable(spark, f"{root}/links")
+    inv = inv_store.write(dimensions.upsert_investors(_t(spark, data_dir, "investor_updates"), inv_store.read()))
+    port = port_store.write(dimensions.upsert_portfolios(_t(spark, data_dir, "portfolio_updates"), port_store.read()))
+    feed_links = _t(spark, data_dir, "portfolio_links")
+    stored_links = link_store.read()
+    if stored_links is not None:
+        feed_links = feed_links.select("investor_id", "portfolio_id").unionByName(stored_links)
+    links = link_store.write(dimensions.link_table(feed_links, inv, port))
+    VersionedTable(spark, f"{root}/violations").write(integrity_violations(spark, data_dir))
     return dimensions.dimension_view(inv, port, links)

@@ -137,3 +137,13 @@ def test_partition_folders_keep_odd_ids(spark, scratch_dir, odd_id):
     df = spark.createDataFrame(rows, SCHEMAS["nav_history"])
     write_partitioned(df, scratch_dir)
     assert [tuple(r) for r in read_partitioned(spark, scratch_dir).collect()] == rows
+
+
+def test_dimension_load_twice_changes_nothing(spark, scratch_dir):
+    folder = data_dir(SMALL)
+    first = sorted(jobs.dimension_load(spark, folder, out_dir=scratch_dir).collect())
+    second = sorted(jobs.dimension_load(spark, folder, out_dir=scratch_dir).collect())
+    assert first == second
+    inv1 = sorted(jobs.dimension_upsert_investors(spark, folder, out_dir=f"{scratch_dir}/i").collect())
+    inv2 = sorted(jobs.dimension_upsert_investors(spark, folder, out_dir=f"{scratch_dir}/i").collect())
+    assert inv1 == inv2
