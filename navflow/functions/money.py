@@ -25,13 +25,17 @@ def div_half_up(num: Column, den: Column, places: int = 2, scale_by: int = 1) ->
     ``num`` and ``den`` are decimal or integral columns.  With ``n`` the
     scaled numerator in units of ``10**-places``, the rounded magnitude is
     ``(2|n| + |den|) div (2|den|)``; the sign is that of the quotient.  NULL
-    when either input is NULL or ``den`` is zero.  The result is
-    ``decimal(38, places)``.
+    when either input is NULL or ``den`` is zero, and when the rounded
+    result has more than about 18 digits in units of ``10**-places`` (it
+    fits no stored money type then).  The result is ``decimal(38, places)``.
     """
     factor = F.lit(Decimal(2 * scale_by * 10**places))
-    numerator = (F.abs(num) * factor + F.abs(den)).cast("decimal(38,10)")
-    denominator = (F.abs(den) * 2).cast("decimal(38,10)")
-    magnitude = F.call_function("div", numerator, F.when(den != 0, denominator))
+    numerator = F.try_add(F.try_multiply(F.abs(num), factor), F.abs(den)).try_cast("decimal(38,10)")
+    denominator = (F.abs(den) * 2).try_cast("decimal(38,10)")
+    # ``div`` yields a long: take it only when the quotient is well inside
+    # the long range, judged from an approximate quotient.
+    in_range = F.try_divide(numerator, denominator) < F.lit(Decimal(4 * 10**18))
+    magnitude = F.when((den != 0) & in_range, F.call_function("div", numerator, denominator))
     signed = F.when((num < 0) != (den < 0), -magnitude).otherwise(magnitude)
     unit = F.lit(Decimal(1).scaleb(-places))
     return (signed.cast("decimal(38,0)") * unit).cast(f"decimal(38,{places})")

@@ -57,10 +57,12 @@ def nav_rows_from_valuations(valuations: DataFrame, shares: DataFrame, keep: lis
         v.withColumn("nav_per_share", money_div_half_up(F.col("value"), F.col("shares")))
         .withColumn("daily_change_per_share", money_div_half_up(F.col("change"), F.col("shares")))
     )
-    fits = (
-        fits_decimal(F.col("nav_per_share")) & fits_decimal(F.col("change"))
-        & fits_decimal(F.col("change_pct")) & fits_decimal(F.col("daily_change_per_share"))
-    )
+    # None of these is NULL for a valued day unless its computation left the
+    # representable range, so NULL counts as not fitting.
+    measures = ["nav_per_share", "change", "change_pct", "daily_change_per_share"]
+    fits = F.lit(True)
+    for m in measures:
+        fits = fits & F.col(m).isNotNull() & fits_decimal(F.col(m))
     return v.filter(fits).select(
         "investor_id", "portfolio_id", "as_of",
         F.col("nav_per_share").cast(STORED).alias("nav_per_share"),

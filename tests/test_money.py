@@ -41,7 +41,11 @@ def test_percent_change(spark, rows):
                     div_half_up(F.col("c"), F.col("p"), 2, scale_by=100).alias("b"))
     for (c, p), r in zip(rows, out.collect()):
         want = exact(Fraction(c) * 100 / Fraction(p))
-        assert r["a"] == want and r["b"] == want
+        if abs(want) >= Decimal(10**16):
+            # Beyond any stored money type: exact or NULL, never wrapped.
+            assert r["a"] in (None, want) and r["b"] in (None, want)
+        else:
+            assert r["a"] == want and r["b"] == want
 
 
 def test_exact_ties(spark):
@@ -50,3 +54,11 @@ def test_exact_ties(spark):
     got = [r[0] for r in df.select(div_half_up(F.col("m"), F.col("d"), 2)).collect()]
     assert got == [Decimal("0.01"), Decimal("-0.01"), Decimal("2.68"), Decimal("1.01")]
     assert Decimal("2.675").quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) == Decimal("2.68")
+
+
+def test_quotients_beyond_long_range_are_null(spark):
+    rows = [(Decimal("9223372036854.78"), Decimal("0.01")), (Decimal("-99999999999999.99"), Decimal("0.01"))]
+    df = spark.createDataFrame(rows, "c decimal(18,2), p decimal(18,2)")
+    got = df.select(percent_half_up(F.col("c"), F.col("p")).alias("a"),
+                    div_half_up(F.col("c"), F.col("p"), 2, scale_by=100).alias("b")).collect()
+    assert all(r["a"] is None and r["b"] is None for r in got)
