@@ -83,7 +83,7 @@ def position_values(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     pos = salted_join(holdings, prices, ["ticker"], spread_by=K)
     return pos.select(
         *K, "ticker", "as_of", "quantity", "price",
-        (F.col("quantity") * F.col("price")).cast(MONEY).alias("position_value"),
+        (F.col("quantity") * F.col("price")).try_cast(MONEY).alias("position_value"),
     )
 
 
@@ -108,7 +108,7 @@ def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame) -> DataF
     inv_day = Window.partitionBy("investor_id", "as_of")
     gated = per_port.withColumn("n_inv_priced", F.sum("n_priced").over(inv_day))
     return gated.filter(F.col("n_inv_priced") == F.col("n_inv_rows")).select(
-        *K, "as_of", F.col("value").cast(MONEY).alias("value")
+        *K, "as_of", F.col("value").try_cast(MONEY).alias("value")
     )
 
 
@@ -130,9 +130,9 @@ def add_daily_change(values: DataFrame) -> DataFrame:
     v = values.withColumn("_prev", prev)
     positive = F.col("_prev") > 0
     change = F.when(positive, F.col("value") - F.col("_prev")).otherwise(F.lit(0))
-    v = v.withColumn("change", change.cast(MONEY))
+    v = v.withColumn("change", change.try_cast(MONEY))
     pct = percent_half_up(F.col("change"), F.col("_prev"))
-    v = v.withColumn("change_pct", F.when(positive, pct).otherwise(F.lit(0)).cast(MONEY))
+    v = v.withColumn("change_pct", F.when(positive, pct).otherwise(F.lit(0)).try_cast(MONEY))
     return v.drop("_prev")
 
 

@@ -16,7 +16,7 @@ from navflow.config import run_dir
 from navflow.operators import audit, dimensions, messages, nav, pricing, report, stats
 from navflow.sources import feeds, nav_store, reports
 from navflow.sources.versioned import VersionedTable
-from navflow.sources.tables import read_table
+from navflow.sources.tables import read_table, table_path
 
 # ------------------------------------------------------------------ helpers
 
@@ -243,12 +243,13 @@ def valuation_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 def nav_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the valuation feed into the NAV table.
 
-    The stored history becomes the table's snapshot; the feed is one upsert
-    batch with its rejects quarantined beside it.  Replaying the batch
-    rewrites the same batch folder and changes nothing.
+    The stored history is attached in place as the table's base snapshot;
+    the feed is one upsert batch with its rejects quarantined beside it, so
+    a load writes the batch, not the history.  Replaying the batch rewrites
+    the same batch folder and changes nothing.
     """
     table = nav_store.NavTable(spark, _out(spark, "nav_ingest", out_dir))
-    table.initialize(_t(spark, data_dir, "nav_history"))
+    table.attach(table_path(data_dir, "nav_history"))
     c = _classified(spark, data_dir)
     table.write_batch(0, messages.accepted_nav_rows(c), messages.rejected(c))
     return table.read()
@@ -264,11 +265,11 @@ def nav_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def nav_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact history plus upsert batches into one new snapshot."""
     table = nav_store.NavTable(spark, _out(spark, "nav_compaction", out_dir))
-    table.initialize(_t(spark, data_dir, "nav_history"))
+    table.attach(table_path(data_dir, "nav_history"))
     c = _classified(spark, data_dir)
     table.write_batch(0, messages.accepted_nav_rows(c), messages.rejected(c))
     snap = table.compact()
-    return spark.read.schema(nav_store.NAV_SCHEMA).parquet(f"{table.root}/snapshots/{snap}")
+    return spark.read.schema(nav_store.NAV_SCHEMA).parquet(snap)
 
 
 # ------------------------------------------------------------ NAV history

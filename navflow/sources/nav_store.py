@@ -5,7 +5,11 @@ Layout under a table root::
     snapshots/<id>/              compacted copies (Parquet)
     batches/batch_id=<n>/        accepted rows of upsert batch n, with seq
     rejects/batch_id=<n>/        rejected messages of batch n
-    _CURRENT                     "<snapshot id> <last batch id it includes>"
+    _CURRENT                     "<last batch id included> <snapshot path>"
+
+The first snapshot can be an existing history anywhere (``attach``): it is
+read in place, never copied, so loading a batch costs the batch, not the
+history.
 
 Parquet has no MERGE, so a batch is written to its own ``batch_id`` folder in
 overwrite mode: a retried batch replaces its own output and changes nothing.
@@ -97,7 +101,7 @@ class NavTable:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        snap, last = text.split()
+        last, snap = text.split(" ", 1)
         return snap, int(last)
 
     def _set_current(self, snapshot: str, last_batch: int) -> None:
@@ -106,7 +110,7 @@ class NavTable:
         tmp = hpath(f"{self.root}/_CURRENT.{uuid.uuid4().hex}.tmp")
         out = fs.create(tmp, True)
         try:
-            out.write(bytearray(f"{snapshot} {last_batch}", "utf-8"))
+            out.write(bytearray(f"{last_batch} {snapshot}", "utf-8"))
         finally:
             out.close()
         target = hpath(f"{self.root}/_CURRENT")
@@ -121,13 +125,19 @@ class NavTable:
 
     # -- writes ------------------------------------------------------------
     def initialize(self, history: DataFrame) -> None:
-        """Store ``history`` as the first snapshot (NULL seq)."""
-        snap = uuid.uuid4().hex
-        history.select(*[f.name for f in NAV_SCHEMA.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/snapshots/{snap}"
-        )
+        """Store a copy of ``history`` as the first snapshot."""
+        snap = f"{self.root}/snapshots/{uuid.uuid4().hex}"
+        history.select(*[f.name for f in NAV_SCHEMA.fields]).write.mode("overwrite").parquet(snap)
         self._set_current(snap, -1)
 
+    def attach(self, history_path: str) -> None:
+        """Use the NAV history stored at ``history_path`` as the first snapshot.
+
+        Nothing is copied; the history is read where it is and must not be
+        rewritten while the table uses it.
+        """
+        self._set_current(history_path, -1)
+
     def write_batch(self, batch_id: int, accepted: DataFrame, rejects: DataFrame | None = None) -> None:
         """Write one upsert batch; rewriting the same batch id replaces it."""
         accepted.select(*[f.name for f in BATCH_SCHEMA.fields]).write.mode("overwrite").parquet(
@@ -160,7 +170,7 @@ class NavTable:
         winners = newest_per_key(batches)
         if snap is None:
             return winners
-        base = self.spark.read.schema(BATCH_SCHEMA).parquet(f"{self.root}/snapshots/{snap}")
+        base = self.spark.read.schema(NAV_SCHEMA).parquet(snap)
         base = base.select(*KEY, *MEASURES, F.lit(None).cast("long").alias("seq"))
         kept = base.join(winners.select(*KEY), KEY, "left_anti")
         return kept.unionByName(winners)
@@ -176,13 +186,16 @@ class NavTable:
         return df.groupBy("seq").agg(F.first("payload").alias("payload"), F.first("reason").alias("reason"))
 
     def compact(self) -> str:
-        """Write the merged table as a new snapshot and switch readers to it."""
+        """Write the merged table as a new snapshot and switch readers to it.
+
+        Returns the new snapshot's path.
+        """
         snap_before, last = self.current()
         batches = self._batches(last)
         last_batch = batches.agg(F.max("batch_id")).first()[0]
         last_batch = last if last_batch is None else max(int(last_batch), last)
         merged = self.read()
-        snap = uuid.uuid4().hex
-        merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/{snap}")
+        snap = f"{self.root}/snapshots/{uuid.uuid4().hex}"
+        merged.write.mode("overwrite").parquet(snap)
         self._set_current(snap, last_batch)
         return snap
