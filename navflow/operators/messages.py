@@ -55,6 +55,9 @@ def decode_valuations(messages: DataFrame) -> DataFrame:
     (exact decimals as written) and malformed.  A payload that is NULL,
     empty, not a JSON object, or has one of the six fields of another JSON
     type (a quoted number included) is malformed and all fields are NULL.
+
+    The payload is parsed once, and the validity flag and each field's text
+    are computed once into columns before the typed fields are derived.
     """
     m = distinct_messages(messages).withColumn("_v", parse_payload(F.col("payload")))
     v = F.col("_v")
@@ -65,17 +68,19 @@ def decode_valuations(messages: DataFrame) -> DataFrame:
     for name in VALUATION_NUMBERS:
         t = field_type(v, name)
         ok = ok & (is_absent(t) | is_number_type(t))
-    m = m.withColumn("malformed", ~ok)
+    fields = VALUATION_TEXT + VALUATION_NUMBERS
+    m = m.select("seq", "payload", ok.alias("_ok"), *[field_string(v, n).alias(f"_s_{n}") for n in fields])
+    good = F.col("_ok")
     cols = [F.col("seq"), F.col("payload")]
     for name in VALUATION_TEXT:
-        cols.append(F.when(ok, field_string(v, name)).alias(name))
+        cols.append(F.when(good, F.col(f"_s_{name}")).alias(name))
     for name in VALUATION_NUMBERS:
-        cols.append(F.when(ok, F.try_variant_get(v, f"$.{name}", "double")).alias(name))
+        cols.append(F.when(good, F.col(f"_s_{name}").try_cast("double")).alias(name))
     for name in VALUATION_NUMBERS:
-        text = field_string(v, name)
-        cols.append(F.when(ok, text.try_cast(EXACT)).alias(f"{name}_x"))
-        cols.append(F.when(ok, text).alias(f"_{name}_text"))
-    cols.append(F.col("malformed"))
+        text = F.col(f"_s_{name}")
+        cols.append(F.when(good, text.try_cast(EXACT)).alias(f"{name}_x"))
+        cols.append(F.when(good, text).alias(f"_{name}_text"))
+    cols.append((~good).alias("malformed"))
     return m.select(*cols)
 
 
@@ -178,36 +183,45 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
     """
     m = distinct_messages(messages).withColumn("_v", parse_payload(F.col("payload")))
     v = F.col("_v")
-    t_tick, t_price, t_date, t_exch = (field_type(v, n) for n in ("TICK", "PRICE", "DATE", "EXCHANGE"))
-    price_text = field_string(v, "PRICE")
+    names = ("TICK", "PRICE", "DATE", "EXCHANGE")
+    m = m.select(
+        "seq", "payload", is_json_object(v).alias("_obj"),
+        *[field_type(v, n).alias(f"_t_{n}") for n in names],
+        *[field_string(v, n).alias(f"_s_{n}") for n in names],
+    )
+    t_tick, t_price, t_date, t_exch = (F.col(f"_t_{n}") for n in names)
+    price_text = F.col("_s_PRICE")
     price_ok = (
         is_absent(t_price) | is_number_type(t_price)
         | ((t_price == "STRING") & price_text.rlike(_DECIMAL_TEXT))
     )
     ok = (
-        is_json_object(v)
+        F.col("_obj")
         & (is_absent(t_tick) | (t_tick == "STRING"))
         & (is_absent(t_date) | (t_date == "STRING"))
         & (is_absent(t_exch) | (t_exch == "STRING"))
         & price_ok
     )
     present = ~is_absent(t_tick) & ~is_absent(t_price) & ~is_absent(t_date)
-    as_of = parse_strict_day(field_string(v, "DATE"))
-    exact = price_text.try_cast(EXACT)
-    rounded = round_half_up(exact, 2)
-    price_fits = exact.isNotNull() & fits_decimal(rounded, 12, 2)
+    m = m.select(
+        "seq", "payload", ok.alias("_ok"), present.alias("_present"),
+        parse_strict_day(F.col("_s_DATE")).alias("_as_of"),
+        round_half_up(price_text.try_cast(EXACT), 2).alias("_price"),
+        F.col("_s_TICK").alias("_ticker"), F.col("_s_EXCHANGE").alias("_exchange"),
+    )
+    price_fits = F.col("_price").isNotNull() & fits_decimal(F.col("_price"), 12, 2)
     reason = (
-        F.when(~ok, "malformed")
-        .when(~present, "missing_field")
-        .when(as_of.isNull(), "bad_date")
+        F.when(~F.col("_ok"), "malformed")
+        .when(~F.col("_present"), "missing_field")
+        .when(F.col("_as_of").isNull(), "bad_date")
         .when(~price_fits, "out_of_range")
     )
     return m.select(
         "seq", "payload",
-        field_string(v, "TICK").alias("ticker"),
-        as_of.alias("as_of"),
-        F.when(price_fits, rounded).cast(PRICE).alias("price"),
-        field_string(v, "EXCHANGE").alias("exchange"),
+        F.col("_ticker").alias("ticker"),
+        F.col("_as_of").alias("as_of"),
+        F.when(price_fits, F.col("_price")).cast(PRICE).alias("price"),
+        F.col("_exchange").alias("exchange"),
         reason.alias("reason"),
     )
 

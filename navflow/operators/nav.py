@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navflow.config import STORED
+from navflow.config import STORED, shared_dir
 from navflow.functions import fits_decimal, money_div_half_up
 from navflow.operators.joins import bounded_broadcast
 from navflow.operators.messages import shares_lookup
@@ -35,8 +35,13 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     Per key the batch row with the highest seq replaces the stored measures;
     keys without batch rows keep their history row with a NULL seq.  Applying
     the same batch twice gives the same table.
+
+    The batch's winners are used three times (size check, anti join, union),
+    so they are checkpointed once to the shared folder; they are batch-sized,
+    and the decoding upstream of them runs only once.
     """
-    winners = newest_per_key(batch.select(*KEY, *MEASURES, "seq"))
+    shared_dir(batch.sparkSession)
+    winners = newest_per_key(batch.select(*KEY, *MEASURES, "seq")).checkpoint(eager=True)
     keys = bounded_broadcast(winners.select(*KEY))
     kept = history.select(*KEY, *MEASURES).join(keys, KEY, "left_anti").withColumn(
         "seq", F.lit(None).cast("long")
