@@ -250,8 +250,7 @@ def nav_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     table = nav_store.NavTable(spark, _out(spark, "nav_ingest", out_dir))
     table.attach(table_path(data_dir, "nav_history"))
-    c = _classified(spark, data_dir)
-    table.write_batch(0, messages.accepted_nav_rows(c), messages.rejected(c))
+    table.write_outcomes(0, _classified(spark, data_dir))
     return table.read()
 
 
@@ -266,8 +265,7 @@ def nav_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Compact history plus upsert batches into one new snapshot."""
     table = nav_store.NavTable(spark, _out(spark, "nav_compaction", out_dir))
     table.attach(table_path(data_dir, "nav_history"))
-    c = _classified(spark, data_dir)
-    table.write_batch(0, messages.accepted_nav_rows(c), messages.rejected(c))
+    table.write_outcomes(0, _classified(spark, data_dir))
     snap = table.compact()
     return spark.read.schema(nav_store.NAV_SCHEMA).parquet(snap)
 

@@ -3,8 +3,9 @@
 Layout under a table root::
 
     snapshots/<id>/              compacted copies (Parquet)
-    batches/batch_id=<n>/        accepted rows of upsert batch n, with seq
-    rejects/batch_id=<n>/        rejected messages of batch n
+    batches/batch_id=<n>/        every message of upsert batch n with its
+                                 outcome: accepted rows carry the key and
+                                 measures, rejected ones payload and reason
     _CURRENT                     "<last batch id included> <snapshot path>"
 
 The first snapshot can be an existing history anywhere (``attach``): it is
@@ -38,6 +39,9 @@ NAV_SCHEMA = T.StructType([
     T.StructField("daily_change_pct", T.DecimalType(10, 2)),
 ])
 BATCH_SCHEMA = T.StructType([*NAV_SCHEMA.fields, T.StructField("seq", T.LongType())])
+OUTCOME_SCHEMA = T.StructType([
+    *BATCH_SCHEMA.fields, T.StructField("payload", T.StringType()), T.StructField("reason", T.StringType()),
+])
 REJECT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("payload", T.StringType()),
@@ -138,23 +142,38 @@ class NavTable:
         """
         self._set_current(history_path, -1)
 
-    def write_batch(self, batch_id: int, accepted: DataFrame, rejects: DataFrame | None = None) -> None:
-        """Write one upsert batch; rewriting the same batch id replaces it."""
-        accepted.select(*[f.name for f in BATCH_SCHEMA.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/batches/batch_id={batch_id}"
+    def write_batch(self, batch_id: int, accepted: DataFrame) -> None:
+        """Write one batch of accepted rows; rewriting the same id replaces it."""
+        out = accepted.select(*[f.name for f in BATCH_SCHEMA.fields])
+        out = out.withColumn("payload", F.lit(None).cast("string")).withColumn("reason", F.lit(None).cast("string"))
+        out.write.mode("overwrite").parquet(f"{self.root}/batches/batch_id={batch_id}")
+
+    def write_outcomes(self, batch_id: int, classified: DataFrame) -> None:
+        """Write every message of a batch with its outcome, in one pass.
+
+        ``classified`` has the key, measures, seq, payload and reason (NULL
+        when accepted).  Accepted rows drop their payload; rejected rows
+        keep it with their reason.  Rewriting the same id replaces it.
+        """
+        accepted = F.col("reason").isNull()
+        cols = [F.when(accepted, F.col(f.name)).alias(f.name) for f in NAV_SCHEMA.fields]
+        out = classified.select(
+            *cols, "seq", F.when(~accepted, F.col("payload")).alias("payload"), "reason"
         )
-        if rejects is not None:
-            rejects.select("seq", "payload", "reason").write.mode("overwrite").parquet(
-                f"{self.root}/rejects/batch_id={batch_id}"
-            )
+        out.write.mode("overwrite").parquet(f"{self.root}/batches/batch_id={batch_id}")
 
     # -- reads -------------------------------------------------------------
-    def _batches(self, after: int) -> DataFrame:
-        schema = T.StructType([*BATCH_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    def _outcomes(self) -> DataFrame:
+        schema = T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
         path = f"{self.root}/batches"
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).filter(F.col("batch_id") > after)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _batches(self, after: int) -> DataFrame:
+        """Accepted rows of the batches after ``after``."""
+        out = self._outcomes()
+        return out.filter((F.col("batch_id") > after) & F.col("reason").isNull())
 
     def _exists(self, path: str) -> bool:
         jvm, fs = self._fs()
@@ -179,10 +198,8 @@ class NavTable:
         return self.read_with_seq().select(*[f.name for f in NAV_SCHEMA.fields])
 
     def rejects(self) -> DataFrame:
-        path = f"{self.root}/rejects"
-        if not self._exists(path):
-            return self.spark.createDataFrame([], REJECT_SCHEMA)
-        df = self.spark.read.schema(REJECT_SCHEMA).parquet(path)
+        """Quarantined messages (seq, payload, reason); a redelivery counts once."""
+        df = self._outcomes().filter(F.col("reason").isNotNull())
         return df.groupBy("seq").agg(F.first("payload").alias("payload"), F.first("reason").alias("reason"))
 
     def compact(self) -> str:

@@ -28,8 +28,7 @@ def start_nav_loader(
     upsert batch of the table and rejects are quarantined beside it.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = messages.classify_valuations(batch, shares)
-        table.write_batch(batch_id, messages.accepted_nav_rows(classified), messages.rejected(classified))
+        table.write_outcomes(batch_id, messages.classify_valuations(batch, shares))
 
     writer = stream.select("seq", "payload").writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -39,15 +38,17 @@ def start_nav_loader(
 def start_tick_decoder(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Decode a stream of raw tick messages into typed ticks and rejects.
 
-    Typed ticks go to ``<out_root>/ticks/batch_id=<n>`` and rejects with
-    their reason to ``<out_root>/rejects/batch_id=<n>``.
+    Each batch is written once to ``<out_root>/outcomes/batch_id=<n>``: typed
+    ticks with a NULL reason, and rejected messages with their payload and
+    reason (``read_decoded`` separates them).
     """
     def decode(batch: DataFrame, batch_id: int) -> None:
         classified = messages.classify_ticks(batch)
-        messages.decoded_ticks(classified).write.mode("overwrite").parquet(f"{out_root}/ticks/batch_id={batch_id}")
-        classified.filter(F.col("reason").isNotNull()).select("seq", "payload", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{out_root}/rejects/batch_id={batch_id}")
+        accepted = F.col("reason").isNull()
+        classified.select(
+            "seq", "ticker", "as_of", "price", "exchange",
+            F.when(~accepted, F.col("payload")).alias("payload"), "reason",
+        ).write.mode("overwrite").parquet(f"{out_root}/outcomes/batch_id={batch_id}")
 
     writer = stream.select("seq", "payload").writeStream.foreachBatch(decode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -55,9 +56,16 @@ def start_tick_decoder(stream: DataFrame, out_root: str, checkpoint: str, availa
 
 
 def read_decoded(spark: SparkSession, out_root: str, what: str = "ticks") -> DataFrame:
-    """Output of the tick decoder; a seq redelivered in two batches counts once."""
-    df = spark.read.parquet(f"{out_root}/{what}")
-    cols = [c for c in df.columns if c not in ("seq", "batch_id")]
+    """Typed ticks (``what="ticks"``) or rejects of the tick decoder.
+
+    A seq redelivered in two batches counts once.
+    """
+    df = spark.read.parquet(f"{out_root}/outcomes")
+    if what == "ticks":
+        df = df.filter(F.col("reason").isNull()).select("seq", "ticker", "as_of", "price", "exchange")
+    else:
+        df = df.filter(F.col("reason").isNotNull()).select("seq", "payload", "reason")
+    cols = [c for c in df.columns if c != "seq"]
     return df.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols])
 
 

@@ -51,11 +51,14 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     table = NavTable(spark, scratch_dir)
     table.initialize(read_table(spark, folder, "nav_history"))
     c = messages.classify_valuations(read_table(spark, folder, "valuation_messages"), read_table(spark, folder, "shares"))
-    table.write_batch(0, messages.accepted_nav_rows(c), messages.rejected(c))
+    table.write_outcomes(0, c)
     first = table.read().collect()
-    table.write_batch(0, messages.accepted_nav_rows(c), messages.rejected(c))
-    table.write_batch(1, messages.accepted_nav_rows(c), messages.rejected(c))
+    rejects = sorted(table.rejects().collect())
+    assert rejects == sorted(messages.rejected(c).collect())
+    table.write_outcomes(0, c)
+    table.write_outcomes(1, c)
     assert sorted(table.read().collect()) == sorted(first)
+    assert sorted(table.rejects().collect()) == rejects
     table.compact()
     assert sorted(table.read().collect()) == sorted(first)
 
