@@ -52,6 +52,7 @@ def fits_decimal(x: Column, precision: int = 10, scale: int = 2) -> Column:
 
 # Magnitudes below which the integer paths cannot overflow a long.
 _LONG_SAFE = 2**61
+_MONEY18 = "decimal(18,2)"
 
 
 def _half_up_long(n: Column, d: Column) -> Column:
@@ -60,28 +61,46 @@ def _half_up_long(n: Column, d: Column) -> Column:
     return F.when(n < 0, -q).otherwise(q)
 
 
+def _cents(money: Column) -> Column:
+    """Integer cents of two-place money below 10**12, in long arithmetic.
+
+    Narrowing to ``decimal(14,2)`` first keeps the product at 18 digits, which
+    Spark holds in a long instead of a BigDecimal.
+    """
+    return (money.try_cast("decimal(14,2)") * F.lit(Decimal(100))).try_cast("long")
+
+
+# Largest money magnitude handled by the integer paths.
+_CENTS_SAFE = Decimal(10**12)
+
+
 def money_div_half_up(money: Column, divisor: Column) -> Column:
     """``money / divisor`` to cents, half away from zero; ``divisor`` a positive long.
 
-    Money at two places is its integer cents; while the cents and the divisor
-    are below 2**61 the rounding is done in long arithmetic, otherwise in
-    exact decimals.  Result ``decimal(38,2)``; NULL for NULL inputs.
+    Money at two places is its integer cents; while the money is below 10**12
+    and the divisor below 2**61 the rounding is done in long arithmetic
+    (``2 * cents + divisor`` cannot overflow), otherwise in
+    exact decimals.  Result ``decimal(18,2)``, which Spark keeps in a long
+    rather than a BigDecimal; NULL for NULL inputs and for results beyond
+    18 digits, which fit no stored money type.
     """
-    cents = (money * 100).try_cast("long")
-    safe = (F.abs(money) < F.lit(Decimal(_LONG_SAFE // 100))) & (divisor > 0) & (divisor < F.lit(_LONG_SAFE))
-    fast = (_half_up_long(cents, divisor).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
-    return F.when(safe, fast).otherwise(div_half_up(money, divisor, 2))
+    cents = _cents(money)
+    safe = (F.abs(money) < F.lit(_CENTS_SAFE)) & (divisor > 0) & (divisor < F.lit(_LONG_SAFE))
+    fast = (_half_up_long(cents, divisor).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).try_cast(_MONEY18)
+    return F.when(safe, fast).otherwise(div_half_up(money, divisor, 2).try_cast(_MONEY18))
 
 
 def percent_half_up(change: Column, base: Column) -> Column:
     """``change / base * 100`` to two places, half away from zero; ``base > 0``.
 
     Both are money at two places; in cents the percent in hundredths is
-    ``change_cents * 10000 / base_cents``, done in longs while that cannot
-    overflow and in exact decimals otherwise.  Result ``decimal(38,2)``.
+    ``change_cents * 10000 / base_cents``, done in longs while both are
+    below 10**12 (so ``2 * change_cents * 10000`` stays below 2**63) and in
+    exact decimals otherwise.  Result ``decimal(18,2)``,
+    NULL beyond 18 digits.
     """
-    c = (change * 100).try_cast("long")
-    b = (base * 100).try_cast("long")
-    safe = (F.abs(change) < F.lit(Decimal(_LONG_SAFE // 10**6))) & (base > 0) & (base < F.lit(Decimal(_LONG_SAFE // 100)))
-    fast = (_half_up_long(c * 10000, b).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
-    return F.when(safe, fast).otherwise(div_half_up(change, base, 2, scale_by=100))
+    c = _cents(change)
+    b = _cents(base)
+    safe = (F.abs(change) < F.lit(_CENTS_SAFE)) & (base > 0) & (base < F.lit(_CENTS_SAFE))
+    fast = (_half_up_long(c * 10000, b).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).try_cast(_MONEY18)
+    return F.when(safe, fast).otherwise(div_half_up(change, base, 2, scale_by=100).try_cast(_MONEY18))

@@ -30,7 +30,8 @@ def test_money_divided_by_shares(spark, rows):
     out = df.select(money_div_half_up(F.col("m"), F.col("d")).alias("a"), div_half_up(F.col("m"), F.col("d"), 2).alias("b"))
     for (m, d), r in zip(rows, out.collect()):
         want = exact(Fraction(m) / d)
-        assert r["a"] == want and r["b"] == want
+        assert r["b"] == want
+        assert r["a"] == (want if abs(want) < Decimal(10**16) else None)
 
 
 @settings(max_examples=25, deadline=None)
@@ -42,8 +43,9 @@ def test_percent_change(spark, rows):
     for (c, p), r in zip(rows, out.collect()):
         want = exact(Fraction(c) * 100 / Fraction(p))
         if abs(want) >= Decimal(10**16):
-            # Beyond any stored money type: exact or NULL, never wrapped.
-            assert r["a"] in (None, want) and r["b"] in (None, want)
+            # Beyond any stored money type: NULL (or exact in the wide form),
+            # never wrapped.
+            assert r["a"] is None and r["b"] in (None, want)
         else:
             assert r["a"] == want and r["b"] == want
 
