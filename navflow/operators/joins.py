@@ -18,6 +18,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 # Rows of the large side handled by one bucket of a salted key.
 ROWS_PER_BUCKET = 50_000
 
+# Buckets per key when the per-key counts are too many to broadcast.
+UNIFORM_BUCKETS = 32
+
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most one more)."""
@@ -35,6 +38,7 @@ def salted_join(
     keys: list[str],
     rows_per_bucket: int = ROWS_PER_BUCKET,
     spread_by: list[str] | None = None,
+    uniform_buckets: int = UNIFORM_BUCKETS,
 ) -> DataFrame:
     """Inner equi-join of ``big`` and ``other`` on ``keys`` with hot keys split.
 
@@ -45,17 +49,25 @@ def salted_join(
     ``keys + bucket``, so no task receives more than about ``rows_per_bucket``
     rows of one key from ``big``.  Keys absent from ``big`` drop out, as in an
     inner join.
+
+    The per-key bucket counts are broadcast when their number is proven
+    small; otherwise every key gets ``uniform_buckets`` buckets, so the join
+    never shuffles on a bare key that one hot key could dominate.
     """
     spread = spread_by or [c for c in big.columns if c not in keys]
     buckets = (
         big.groupBy(*keys).count()
         .select(*keys, F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_bucket))).cast("int").alias("_buckets"))
     )
-    buckets = bounded_broadcast(buckets)
-    big_b = big.join(buckets, keys).withColumn(
+    if is_small(buckets):
+        buckets = F.broadcast(buckets)
+        big_b = big.join(buckets, keys)
+        other_b = other.join(buckets, keys)
+    else:
+        big_b = big.withColumn("_buckets", F.lit(uniform_buckets))
+        other_b = other.withColumn("_buckets", F.lit(uniform_buckets))
+    big_b = big_b.withColumn(
         "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_buckets")).cast("int")
     )
-    other_b = other.join(buckets, keys).withColumn(
-        "_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
-    )
+    other_b = other_b.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
     return big_b.join(other_b.drop("_buckets"), [*keys, "_bucket"]).drop("_bucket", "_buckets")

@@ -94,6 +94,17 @@ def test_salting_splits_a_hot_key_without_changing_the_join(spark):
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in big.join(other, "k").collect())
 
 
+def test_uniform_salting_when_keys_are_many(spark, monkeypatch):
+    from navflow.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(joins.is_small, "__defaults__", (1,))
+    big = spark.range(0, 3000).select((F.col("id") % 3).cast("string").alias("k"), F.col("id"))
+    other = spark.createDataFrame([("0", 1), ("1", 2), ("1", 3)], "k string, v int")
+    out = joins.salted_join(big, other, ["k"], uniform_buckets=5)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in big.join(other, "k").collect())
+
+
 def test_dimension_reload_changes_nothing(spark):
     folder = data_dir(SMALL)
     feed = read_table(spark, folder, "investor_updates")
