@@ -42,11 +42,6 @@ BATCH_SCHEMA = T.StructType([*NAV_SCHEMA.fields, T.StructField("seq", T.LongType
 OUTCOME_SCHEMA = T.StructType([
     *BATCH_SCHEMA.fields, T.StructField("payload", T.StringType()), T.StructField("reason", T.StringType()),
 ])
-REJECT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("payload", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
 
 # Partition columns of the per-portfolio layout.  They copy the ids, which
 # stay in the data files too, so ids survive exactly (blanks, case, Unicode,
