@@ -2,52 +2,41 @@
 
 Pandas-backed operators run navflow functions inside executor Python workers.
 When navflow is not installed on the cluster's nodes, ``ship_package`` zips
-this package once per Spark application into the shared folder and
-distributes it with ``addPyFile``, the same mechanism as
-``spark-submit --py-files``.
+this package once per Spark application and hands the archive to Spark, which
+serves it to every executor, the same mechanism as ``spark-submit --py-files``.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from navflow.config import shared_dir
-
 _SHIPPED: set[str] = set()
 
 
-def _archive() -> bytes:
+def _write_archive(path: str) -> None:
     root = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in sorted(os.walk(root)):
             for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.join("navflow", os.path.relpath(full, root)))
-    return buf.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Distribute the navflow sources to every executor (once per application)."""
+    """Distribute the navflow sources to every executor (once per application).
+
+    The archive is written on the driver's machine only; ``addPyFile`` copies it
+    from there to the executors, whatever storage the tables are on.
+    """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    from pyarrow import fs as pafs
-
-    data = _archive()
-    digest = hashlib.sha256(data).hexdigest()[:16]
-    folder = f"{shared_dir(spark)}/navflow/lib"
-    filesystem, path = pafs.FileSystem.from_uri(folder)
-    filesystem.create_dir(path, recursive=True)
-    name = f"navflow-{digest}.zip"
-    with filesystem.open_output_stream(f"{path}/{name}") as out:
-        out.write(data)
-    sc.addPyFile(f"{folder}/{name}")
-    _SHIPPED.add(app)
+    path = os.path.join(tempfile.mkdtemp(prefix="navflow-"), "navflow.zip")
+    _write_archive(path)
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
