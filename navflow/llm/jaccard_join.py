@@ -40,6 +40,9 @@ SINGLE_KEY_DOCS = 64
 BLOCK_DOCS = 2000
 BLOCK_SHINGLES = 4_000_000
 
+# Shingles that are counted together.
+RANGE_SHINGLES = 1_000_000
+
 _U = np.uint64
 
 
@@ -168,18 +171,16 @@ def _shingle_sets(words_per_shingle: int):
     return run
 
 
-def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that it is linked with, directly or through others.
+def _add_shared(shared: np.ndarray, sets: list[np.ndarray]) -> None:
+    """Adds the number of hashes that each two of ``sets`` share to ``shared``.
 
-    Shingles that many of the sets hold are counted by one matrix product, the
-    others through lists of the sets that hold them.
+    Hashes that many of the sets hold are counted by one matrix product, the others
+    through lists of the sets that hold them.
     """
     n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n, dtype=np.int32), [len(s) for s in sets])
     _, token, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     frequent = held > max(8, n // 16)
-    shared = np.zeros((n, n), np.float32)
     column = np.cumsum(frequent) - 1
     for low in range(0, int(frequent.sum()), 1024):
         pick = frequent[token] & (column[token] >= low) & (column[token] < low + 1024)
@@ -188,23 +189,35 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
         shared += matrix @ matrix.T
     pick = np.flatnonzero(~frequent[token] & (held[token] > 1))
     pick = pick[np.argsort(token[pick], kind="stable")]
-    lists = np.split(owner[pick], np.flatnonzero(np.diff(token[pick])) + 1) if len(pick) else []
-    by_length: dict[int, list[np.ndarray]] = {}
-    for x in lists:
-        by_length.setdefault(len(x), []).append(x)
-    for length, same in by_length.items():
-        rows = np.array(same)
-        for i in range(length):
-            for j in range(length):
+    length, owners = held[token[pick]], owner[pick]
+    for size in np.unique(length):
+        rows = owners[length == size].reshape(-1, size)
+        for i in range(size):
+            for j in range(size):
                 if i != j:
                     np.add.at(shared, (rows[:, i], rows[:, j]), 1)
-    link = 100 * shared.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :] - shared)
+
+
+def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each sorted set the first one that it is linked with, directly or through others."""
+    n = len(sets)
+    sizes = np.array([len(s) for s in sets])
+    shared = np.zeros((n, n), np.float32)
+    # Large groups are counted one range of hashes after the other.
+    ranges = -(-int(sizes.sum()) // RANGE_SHINGLES)
+    inner = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+    cuts = [np.concatenate([[0], np.searchsorted(s, inner), [len(s)]]).astype(int) for s in sets]
+    for k in range(ranges):
+        _add_shared(shared, [s[c[k] : c[k + 1]] for s, c in zip(sets, cuts)])
     root = np.full(n, -1)
     for i in range(n):
         if root[i] < 0:
             root[i], todo = i, [i]
             while todo:
-                new = np.flatnonzero(link[todo.pop()] & (root < 0))
+                row = todo.pop()
+                # shared / (size + size - shared) >= percent / 100, in whole numbers
+                link = (100 + percent) * shared[row].astype(np.int64) >= percent * (sizes[row] + sizes)
+                new = np.flatnonzero(link & (root < 0))
                 root[new] = i
                 todo.extend(new.tolist())
     return root
@@ -214,7 +227,8 @@ def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         order = np.argsort(ids)
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].take(pa.array(order)).to_pylist()]
+        values = table["shingles"]
+        sets = [np.frombuffer(values[i].as_buffer(), np.uint64) for i in order.tolist()]
         ids, root = ids[order], linked_rows(sets, percent)
         linked = root != np.arange(len(root))
         return pa.table({"a": ids[root[linked]], "b": ids[linked]})

@@ -312,6 +312,7 @@ def edited_texts(seed: int, n: int) -> dict[int, str]:
 def test_near_duplicates_match_all_pairs(spark, odd, documents, monkeypatch, size, percent):
     monkeypatch.setattr("navflow.llm.jaccard_join.BLOCK_DOCS", 40)
     monkeypatch.setattr("navflow.llm.jaccard_join.SINGLE_KEY_DOCS", 4)
+    monkeypatch.setattr("navflow.llm.jaccard_join.RANGE_SHINGLES", 900)
     made = spark.createDataFrame(list(edited_texts(percent, 500).items()), "doc_id long, text string")
     for docs in (odd, documents, made):
         texts = {r["doc_id"]: r["text"] for r in docs.collect()}
