@@ -36,6 +36,10 @@ COMMON_WORDS = 1 << 19
 # A shingle whose rarest word occurs in more documents than this is a key only in pairs.
 SINGLE_KEY_DOCS = 64
 
+# Sets of this size class (the bits of their number of shingles) and above have keys only in
+# pairs: two long texts often share some rare shingle by chance, but seldom two of one group.
+PAIRS_FROM_CLASS = 11
+
 # Texts and shingles that one comparing task holds of a group, at most two blocks of these.
 BLOCK_DOCS = 2000
 BLOCK_SHINGLES = 4_000_000
@@ -105,10 +109,11 @@ def keys_of(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarra
     need = may_miss(n, percent) + 1
     # Rarity first, then hash: the same order in every set.
     order = np.argsort((np.minimum(rarity, (1 << 20) - 1).astype(np.uint64) << _U(44)) | (shingles >> _U(20)), kind="stable")
-    shingles, single = shingles[order], rarity[order] <= SINGLE_KEY_DOCS
+    shingles, rare = shingles[order], rarity[order] <= SINGLE_KEY_DOCS
     keys = []
     for size_class in range((-(-percent * n // 100)).bit_length(), n.bit_length() + 1):
         salt = _U(size_class << 8)
+        single = rare if size_class < PAIRS_FROM_CLASS else np.zeros(n, bool)
         if single[:need].sum() >= need:
             keys.append(mixed(shingles[:need] + salt))
             continue
@@ -121,9 +126,12 @@ def keys_of(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarra
         keys.append(mixed(shingles[:end][single[:end]] + salt))
         common = common[common < end]
         common = common[np.lexsort((shingles[common], group[common]))]
-        for members in np.split(shingles[common], np.flatnonzero(np.diff(group[common])) + 1):
-            a, b = np.triu_indices(len(members), 1)
-            keys.append(mixed(mixed(members[a]) + members[b] + salt))
+        members, group = mixed(shingles[common]), group[common]
+        for apart in range(1, len(common)):
+            pair = np.flatnonzero(group[:-apart] == group[apart:])
+            if not len(pair):
+                break
+            keys.append(mixed(members[pair] + shingles[common[pair + apart]] + salt))
     return np.unique(np.concatenate(keys))
 
 
