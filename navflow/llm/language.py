@@ -137,7 +137,7 @@ def fit_languages(labelled: DataFrame, most: int = TRAINING_DOCS) -> Model | Non
     return Model(languages.tolist(), lang, counts["gram"].to_numpy(), counts["n"].to_numpy())
 
 
-def _identify(model):
+def _identify(model, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
         names = np.array(known.languages)
@@ -146,14 +146,15 @@ def _identify(model):
                 bits = known.code_lengths(data, offsets)
                 best = bits.argmin(axis=1)
                 score = 1 / np.exp2(np.clip(bits.min(axis=1, keepdims=True) - bits, -1000, 0)).sum(axis=1)
-                part = batch.slice(at, len(best)).drop_columns(["text"])
+                part = batch.slice(at, len(best))
+                part = part if keep_text else part.drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[best].tolist(), pa.string()), pa.array(score)], [*part.schema.names, "lang_pred", "score"])
 
     return run
 
 
-def identify_languages(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` instead of ``text``.
+def identify_languages(docs: DataFrame, model: Model | None, keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, and without ``text`` unless ``keep_text``.
 
     ``score`` is the probability of the language when all are as likely beforehand.
     Null texts, texts without a letter, and all texts when there is no model are
@@ -162,13 +163,13 @@ def identify_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     docs = docs.drop("lang_pred", "score", "_letters")
     if model is None:
-        return docs.drop("text").withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return (docs if keep_text else docs.drop("text")).withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     ship_package(docs.sparkSession)
     from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-    fields = [f for f in docs.schema.fields if f.name != "text"]
+    fields = [f for f in docs.schema.fields if keep_text or f.name != "text"]
     schema = StructType([*fields, StructField("_letters", BooleanType()), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    found = docs.withColumn("_letters", letters).mapInArrow(_identify(docs.sparkSession.sparkContext.broadcast(model)), schema)
+    found = docs.withColumn("_letters", letters).mapInArrow(_identify(docs.sparkSession.sparkContext.broadcast(model), keep_text), schema)
     return found.withColumns({
         "lang_pred": F.when(F.col("_letters"), F.col("lang_pred")).otherwise(UNKNOWN),
         "score": F.when(F.col("_letters"), F.col("score")).otherwise(0.0),

@@ -9,7 +9,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # The words that a task remembers the ids of, at most.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
+
+# Words that the library encodes together.
+_TOGETHER = 8192
 
 # Byte-level vocabularies never join a visible character to white space after it, so a
 # text may be cut there.
@@ -53,9 +56,12 @@ class Encoder(dict):
             found = _PIECE.findall(text or "")
             pieces.append(np.fromiter(map(self.__getitem__, found), np.int64, len(found)))
         if self.new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
+            ids, lengths = [self.ids], []
+            for at in range(0, len(self.new), _TOGETHER):
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(self.new[at : at + _TOGETHER], add_special_tokens=False)]
+                lengths.extend(map(len, found))
+                ids.append(np.fromiter((i for x in found for i in x), np.uint32))
+            self.ids = np.concatenate(ids)
             self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(lengths)])
             self.new = []
         numbers = np.concatenate(pieces) if pieces else np.zeros(0, np.int64)
