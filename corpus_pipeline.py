@@ -29,8 +29,8 @@ def _documents(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a language, which replaces the stated one; texts without a letter go."""
     model = fit_languages(docs)
-    found = identify_languages(docs.select(*COLUMNS).withColumn("_text", F.col("text")), model)
-    return _documents(found.where(F.col("lang_pred") != UNKNOWN).withColumns({"text": F.col("_text"), "lang": F.col("lang_pred")}))
+    found = identify_languages(docs.select(*COLUMNS), model, keep_text=True)
+    return _documents(found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
