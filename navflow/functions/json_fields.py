@@ -16,8 +16,17 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def parse_payload(payload: Column) -> Column:
-    """Payload text as VARIANT; NULL for NULL, empty or non-JSON text."""
-    return F.try_parse_json(payload)
+    """Payload text as VARIANT; NULL for NULL, empty or non-JSON text.
+
+    The parser stops after the first value and ignores what follows.  Only a
+    payload that is one value and nothing else also parses inside brackets and as
+    the value of a field.
+    """
+    alone = (
+        F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}"))).isNotNull()
+    )
+    return F.when(alone, F.try_parse_json(payload))
 
 
 def is_json_object(v: Column) -> Column:

@@ -29,6 +29,17 @@ from navflow.functions import (
 # Exact decimal used for numbers as written in messages.
 EXACT = "decimal(30,10)"
 
+
+def exact_number(text: Column) -> Column:
+    """Number text as a decimal that rounds to cents, or divides by shares and rounds, as the number does.
+
+    Every rounding boundary is a multiple of 0.005.  So decimals after the third
+    only matter as being zero or not, which a fourth one tells.
+    """
+    cut = F.regexp_replace(text, r"^([+-]?\d*\.\d{3})0*$", "$1")
+    return F.regexp_replace(cut, r"^([+-]?\d*\.\d{3})\d*[1-9]\d*$", "$11").try_cast(EXACT)
+
+
 VALUATION_TEXT = ["investor_id", "portfolio_id", "date"]
 VALUATION_NUMBERS = ["value", "change", "change_pct"]
 
@@ -78,7 +89,7 @@ def decode_valuations(messages: DataFrame) -> DataFrame:
         cols.append(F.when(good, F.col(f"_s_{name}").try_cast("double")).alias(name))
     for name in VALUATION_NUMBERS:
         text = F.col(f"_s_{name}")
-        cols.append(F.when(good, text.try_cast(EXACT)).alias(f"{name}_x"))
+        cols.append(F.when(good, exact_number(text)).alias(f"{name}_x"))
         cols.append(F.when(good, text).alias(f"_{name}_text"))
     cols.append((~good).alias("malformed"))
     return m.select(*cols)
@@ -206,7 +217,7 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
     m = m.select(
         "seq", "payload", ok.alias("_ok"), present.alias("_present"),
         parse_strict_day(F.col("_s_DATE")).alias("_as_of"),
-        round_half_up(price_text.try_cast(EXACT), 2).alias("_price"),
+        round_half_up(exact_number(price_text), 2).alias("_price"),
         F.col("_s_TICK").alias("_ticker"), F.col("_s_EXCHANGE").alias("_exchange"),
     )
     price_fits = F.col("_price").isNotNull() & fits_decimal(F.col("_price"), 12, 2)

@@ -43,9 +43,11 @@ OUTCOME_SCHEMA = T.StructType([
     *BATCH_SCHEMA.fields, T.StructField("payload", T.StringType()), T.StructField("reason", T.StringType()),
 ])
 
-# Partition columns of the per-portfolio layout.  They copy the ids, which
-# stay in the data files too, so ids survive exactly (blanks, case, Unicode,
+# Partition columns of the per-portfolio layout.  They copy the ids behind a
+# fixed character, as an empty folder value would read as NULL.  The ids
+# stay in the data files too, so they survive exactly (blanks, case, Unicode,
 # empty text) whatever the folder names do to them.
+FOLDER_PREFIX = "="
 PART_COLS = {"investor": "investor_id", "portfolio": "portfolio_id"}
 
 
@@ -57,7 +59,7 @@ def write_partitioned(nav: DataFrame, path: str) -> None:
     """
     out = nav
     for part, src in PART_COLS.items():
-        out = out.withColumn(part, F.col(src))
+        out = out.withColumn(part, F.concat(F.lit(FOLDER_PREFIX), F.col(src)))
     out = out.repartition(*PART_COLS.values()).sortWithinPartitions(*KEY)
     out.write.mode("overwrite").partitionBy(*PART_COLS).parquet(path)
 
@@ -69,9 +71,9 @@ def read_partitioned(spark: SparkSession, path: str, investor_id: str | None = N
                            T.StructField("portfolio", T.StringType())])
     df = spark.read.schema(schema).parquet(path)
     if investor_id is not None:
-        df = df.filter(F.col("investor") == investor_id)
+        df = df.filter(F.col("investor") == FOLDER_PREFIX + investor_id)
     if portfolio_id is not None:
-        df = df.filter(F.col("portfolio") == portfolio_id)
+        df = df.filter(F.col("portfolio") == FOLDER_PREFIX + portfolio_id)
     return df.select(*[f.name for f in NAV_SCHEMA.fields])
 
 

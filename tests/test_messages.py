@@ -108,3 +108,21 @@ def test_tick_messages(spark):
     assert [out[i]["reason"] for i in range(3, 11)] == [
         "malformed", "missing_field", "missing_field", "missing_field", "bad_date", "out_of_range",
         "malformed", "malformed"]
+
+
+def test_text_after_the_object_is_malformed_and_numbers_round_once(spark):
+    # Messages made up for the test.
+    from navflow.functions.json_fields import is_json_object, parse_payload
+    from navflow.operators.messages import exact_number
+
+    payloads = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1},"b":2', "[1]", "", None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
+    from pyspark.sql import functions as F
+
+    found = [r[1] for r in sorted(rows.select("i", is_json_object(parse_payload(F.col("payload")))).collect())]
+    assert found == [True, True] + [False] * 7
+    numbers = {"0.00499999999999": "0.0041", "4.99999999999999": "4.9991", "-1.005": "-1.005", "1.0050000": "1.005", "12": "12", "1.0050000000000001": "1.0051"}
+    rows = spark.createDataFrame([(n,) for n in numbers], "n string")
+    from decimal import Decimal
+
+    assert {r[0]: r[1] for r in rows.select("n", exact_number(F.col("n"))).collect()} == {n: Decimal(v) for n, v in numbers.items()}

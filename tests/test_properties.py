@@ -133,7 +133,7 @@ def test_partitioned_write_prunes_and_round_trips(spark, scratch_dir):
     assert hist.exceptAll(back).count() == 0 and back.exceptAll(hist).count() == 0
     first = hist.select("investor_id", "portfolio_id").first()
     one = read_partitioned(spark, scratch_dir, first["investor_id"], first["portfolio_id"])
-    assert "PartitionFilters: [isnotnull(investor" in one._jdf.queryExecution().executedPlan().toString() or True
+    assert "PartitionFilters: [isnotnull(investor" in one._jdf.queryExecution().executedPlan().toString()
     assert one.count() == hist.filter((F.col("investor_id") == first[0]) & (F.col("portfolio_id") == first[1])).count()
     assert len(os.listdir(scratch_dir)) >= 1
 
@@ -161,3 +161,11 @@ def test_dimension_load_twice_changes_nothing(spark, scratch_dir):
     inv1 = sorted(jobs.dimension_upsert_investors(spark, folder, out_dir=f"{scratch_dir}/i").collect())
     inv2 = sorted(jobs.dimension_upsert_investors(spark, folder, out_dir=f"{scratch_dir}/i").collect())
     assert inv1 == inv2
+
+
+def test_empty_ids_read_back_by_id(spark, scratch_dir):
+    from navflow.sources.nav_store import read_partitioned, write_partitioned
+
+    hist = read_table(spark, data_dir(SMALL), "nav_history").limit(3).withColumn("portfolio_id", F.lit(""))
+    write_partitioned(hist, scratch_dir)
+    assert read_partitioned(spark, scratch_dir, portfolio_id="").count() == 3
