@@ -14,10 +14,12 @@ REMEMBERED = 250_000
 # Words that the library encodes together.
 _TOGETHER = 8192
 
-# Byte-level vocabularies never join a visible character to white space after it, so a
-# text may be cut there.
+# Byte-level vocabularies never join a visible character to white space after it, nor a
+# letter or digit to the mark after it, so a text may be cut there.  A word then is the
+# same whatever mark follows it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_MARK = ".,;:!?"
+_PIECE = re.compile(rf"[{_SPACE}]*[^\W_]++(?=[{_MARK}{_SPACE}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 _encoders: dict[int, "Encoder"] = {}
 
