@@ -2,7 +2,8 @@
 
 Layout under a table root::
 
-    snapshots/<id>/              compacted copies (Parquet)
+    snapshots/<id>/              compacted copies (Parquet); ``seq`` is that of the
+                                 message each row came from, if any
     batches/batch_id=<n>/        every message of upsert batch n with its
                                  outcome: accepted rows carry the key and
                                  measures, rejected ones payload and reason
@@ -179,15 +180,20 @@ class NavTable:
     def read_with_seq(self) -> DataFrame:
         """The merged table with the seq of each key's winning message.
 
-        Snapshot rows carry no seq and lose to any batch row of their key.
+        A batch row replaces the snapshot's row of its key unless that came
+        from a message at least as new.  Rows of a history that was attached
+        or copied carry no seq and lose to any batch row.
         """
         snap, last = self.current()
         batches = self._batches(last).select(*KEY, *MEASURES, "seq")
         winners = newest_per_key(batches)
         if snap is None:
             return winners
-        base = self.spark.read.schema(NAV_SCHEMA).parquet(snap)
-        base = base.select(*KEY, *MEASURES, F.lit(None).cast("long").alias("seq"))
+        base = self.spark.read.schema(BATCH_SCHEMA).parquet(snap).select(*KEY, *MEASURES, "seq")
+        if "seq" in self.spark.read.parquet(snap).columns:
+            stored = base.filter(F.col("seq").isNotNull()).select(*KEY, F.col("seq").alias("stored_seq"))
+            outdated = winners.select(*KEY, "seq").join(stored, KEY).filter("stored_seq >= seq").select(*KEY)
+            winners = winners.join(outdated, KEY, "left_anti")
         kept = base.join(winners.select(*KEY), KEY, "left_anti")
         return kept.unionByName(winners)
 
@@ -208,7 +214,7 @@ class NavTable:
         batches = self._batches(last)
         last_batch = batches.agg(F.max("batch_id")).first()[0]
         last_batch = last if last_batch is None else max(int(last_batch), last)
-        merged = self.read()
+        merged = self.read_with_seq()
         snap = f"{self.root}/snapshots/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(snap)
         self._set_current(snap, last_batch)

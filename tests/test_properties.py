@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +65,27 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     assert sorted(table.read().collect()) == sorted(first)
 
 
+def test_older_message_loses_after_compaction(spark, scratch_dir):
+    columns = "investor_id string, portfolio_id string, as_of date, nav_per_share decimal(10,2), daily_change decimal(10,2), daily_change_pct decimal(10,2)"
+    day, zero = dt.date(2024, 1, 2), Decimal("0.00")
+
+    def rows(*values):
+        return spark.createDataFrame([("i", p, day, Decimal(nav), zero, zero, *seq) for p, nav, *seq in values], columns + (", seq long" if len(values[0]) > 2 else ""))
+
+    def stored():
+        return {r["portfolio_id"]: str(r["nav_per_share"]) for r in table.read().collect()}
+
+    table = NavTable(spark, scratch_dir)
+    table.initialize(rows(("a", "1.00"), ("b", "2.00"), ("c", "3.00")))
+    table.write_batch(0, rows(("a", "9.00", 9), ("b", "9.00", 9)))
+    table.compact()
+    table.write_batch(1, rows(("a", "5.00", 5), ("b", "10.00", 10), ("c", "5.00", 5), ("d", "5.00", 5)))
+    expected = {"a": "9.00", "b": "10.00", "c": "5.00", "d": "5.00"}
+    assert stored() == expected
+    table.compact()
+    assert stored() == expected
+
+
 def test_changes_sum_to_last_minus_first(spark):
     folder = data_dir(SMALL)
     v = pricing.daily_valuations(read_table(spark, folder, "ticks"), read_table(spark, folder, "holdings"))
