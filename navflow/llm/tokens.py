@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import string
+from itertools import batched, compress
 
 import numpy as np
 from pyspark import Broadcast
@@ -11,14 +13,14 @@ from pyspark.sql import SparkSession
 # The words that a task remembers the ids of, at most.
 REMEMBERED = 250_000
 
-# Words that the library encodes together.
-_TOGETHER = 8192
+# New words that are joined to one text, and texts that the library encodes at once.
+_JOINED, _TOGETHER = 512, 8192
 
 # Byte-level vocabularies never join a visible character to white space after it, nor a
 # letter or digit to the mark after it, so a text may be cut there.  A word then is the
 # same whatever mark follows it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_MARK = ".,;:!?"
+_MARK = re.escape(string.punctuation.replace("'", ""))
 _PIECE = re.compile(rf"[{_SPACE}]*[^\W_]++(?=[{_MARK}{_SPACE}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 _encoders: dict[int, "Encoder"] = {}
@@ -37,18 +39,51 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        # Byte-level vocabularies write a space as this letter.
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        self.spaced[[i for token, i in tokens.items() if token.startswith("Ġ")]] = True
+        self.joins = int(self.spaced[self._ids([" a a"])[0]].sum()) == 2
         self.new: list[str] = []
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
-        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.first, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, piece: str) -> int:
         number = self[piece] = len(self)
         self.new.append(piece)
         return number
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = []
+        for some in batched(texts, _TOGETHER):
+            found += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
+        return found
+
+    def _learn(self) -> None:
+        """Encodes the new words.
+
+        Words that begin with a space and have no other white space are encoded as one
+        text: exactly their first tokens begin with a space, which tells them apart.
+        """
+        joined = np.array([self.joins and word[0] == " " and not word[1:2].isspace() for word in self.new])
+        together = self._ids(["".join(x) for x in batched(compress(self.new, joined), _JOINED)])
+        alone = self._ids(list(compress(self.new, ~joined)))
+        ids = np.concatenate([np.zeros(0, np.uint32), *together, *alone])
+        spaced = sum(map(len, together))
+        first = np.empty(len(self.new), np.int64)
+        first[joined] = np.flatnonzero(self.spaced[ids[:spaced]])
+        first[~joined] = spaced + np.cumsum([0, *map(len, alone)])[:-1]
+        length = np.empty(len(self.new), np.int64)
+        length[joined] = np.diff(first[joined], append=spaced)
+        length[~joined] = [len(x) for x in alone]
+        self.first = np.concatenate([self.first, len(self.ids) + first])
+        self.length = np.concatenate([self.length, length])
+        self.ids = np.concatenate([self.ids, ids])
+        self.new = []
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin (and the last one's end); null texts are empty."""
         if len(self) > REMEMBERED:
@@ -58,18 +93,11 @@ class Encoder(dict):
             found = _PIECE.findall(text or "")
             pieces.append(np.fromiter(map(self.__getitem__, found), np.int64, len(found)))
         if self.new:
-            ids, lengths = [self.ids], []
-            for at in range(0, len(self.new), _TOGETHER):
-                found = [x.ids for x in self.tokenizer.encode_batch_fast(self.new[at : at + _TOGETHER], add_special_tokens=False)]
-                lengths.extend(map(len, found))
-                ids.append(np.fromiter((i for x in found for i in x), np.uint32))
-            self.ids = np.concatenate(ids)
-            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(lengths)])
-            self.new = []
+            self._learn()
         numbers = np.concatenate(pieces) if pieces else np.zeros(0, np.int64)
-        lengths = self.begin[numbers + 1] - self.begin[numbers]
+        lengths = self.length[numbers]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.repeat(self.begin[numbers] - ends[:-1], lengths) + np.arange(ends[-1])
+        source = np.repeat(self.first[numbers] - ends[:-1], lengths) + np.arange(ends[-1])
         return self.ids[source], ends[np.cumsum([0, *map(len, pieces)])]
 
     def encode_documents(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:

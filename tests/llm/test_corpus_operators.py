@@ -198,7 +198,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, documents):
         own = Encoder(f.read())
     texts = ODD_TEXTS + [r["text"] for r in documents.limit(60).collect()]
     random = np.random.default_rng(3)
-    alphabet = list("ab'sé1²³,.;:!?)<>_") + [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "́", "日", "\U0001f600", "\x00"]
+    alphabet = list("ab'sé1²³,.;:!?)<>_$%-Ġ") + [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "́", "日", "\U0001f600", "\x00"]
     texts += ["".join(random.choice(alphabet, 30)) for _ in range(2000)]
     ids, begin = own.encode_documents(texts, 2)
     for text, a, b in zip(texts, begin, begin[1:]):
