@@ -3,31 +3,25 @@
 ``late_ticks`` needs, for every tick, the latest day among all ticks before it
 in feed order: a prefix maximum over the whole feed.  Instead of a window
 without partitions (which runs in a single task), the feed is range
-partitioned by ``seq`` and checkpointed; each partition computes its own
-running maximum in one vectorized pass, and the maxima of all earlier
-partitions (one row per partition) are combined and joined back.
+partitioned by ``seq`` and checkpointed; a window computes the running maximum
+of each partition, and the maxima of all earlier partitions (one row per
+partition) are combined and joined back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from navflow.config import shared_dir
 from navflow.operators.joins import bounded_broadcast
-from navflow.runtime import ship_package
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per seq (copies are identical); combined map-side."""
-    cols = [c for c in ticks.columns if c != "seq"]
-    return ticks.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols])
+    """One row per seq (copies are identical); hashed and combined map-side."""
+    return ticks.distinct()
 
 
 def tick_corrections(ticks: DataFrame) -> DataFrame:
@@ -36,11 +30,9 @@ def tick_corrections(ticks: DataFrame) -> DataFrame:
     Columns: as_of, ticker, n_ticks (distinct seqs), n_prices, first_price
     (lowest seq), last_price (highest seq).
     """
-    # One shuffle: every later grouping refines (as_of, ticker), so all of
-    # them run on this partitioning.  Copies of a seq collapse in the first
-    # grouping.
-    t = ticks.select("seq", "as_of", "ticker", "price").repartition("as_of", "ticker")
-    per_seq = t.groupBy("as_of", "ticker", "price", "seq").agg(F.count(F.lit(1)).alias("copies"))
+    # Copies are removed by seq and every later grouping is combined before its
+    # shuffle, so a much quoted ticker-day is spread over many tasks.
+    per_seq = ticks.select("seq", "as_of", "ticker", "price").distinct()
     per_price = per_seq.groupBy("as_of", "ticker", "price").agg(
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
     )
@@ -55,36 +47,6 @@ def tick_corrections(ticks: DataFrame) -> DataFrame:
     )
 
 
-_RUN_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ticker", T.StringType()),
-    T.StructField("as_of", T.DateType()),
-    T.StructField("part", T.IntegerType()),
-    T.StructField("prior_in_part", T.DateType()),
-])
-
-
-def _running_prior_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exclusive running maximum of ``as_of`` over a partition sorted by seq.
-
-    Batches arrive in seq order, so the maximum carries from one batch to
-    the next and memory stays at one Arrow batch.
-    """
-    carried = np.datetime64("NaT", "D")
-    for df in batches:
-        if df.empty:
-            continue
-        days = pd.to_datetime(df["as_of"]).to_numpy(dtype="datetime64[D]")
-        running = np.maximum.accumulate(days)
-        if not np.isnat(carried):
-            running = np.maximum(running, carried)
-        prior = np.concatenate([[carried], running[:-1]])
-        carried = running[-1]
-        out = df[["seq", "ticker", "as_of", "part"]].copy()
-        out["prior_in_part"] = [None if np.isnat(x) else x.astype(object) for x in prior]
-        yield out
-
-
 def late_ticks(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
     """Ticks whose day is earlier than the latest day of any earlier tick.
 
@@ -92,7 +54,6 @@ def late_ticks(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
     seq count once; the first tick is never late.
     """
     spark = ticks.sparkSession
-    ship_package(spark)
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = distinct_ticks(ticks.select("seq", "ticker", "as_of"))
@@ -100,7 +61,8 @@ def late_ticks(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
     # from sampling, so the partitioned feed is checkpointed once and read
     # twice rather than recomputed.
     t = t.repartitionByRange(n, "seq").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
-    runs = t.sortWithinPartitions("seq").mapInPandas(_running_prior_max, _RUN_SCHEMA)
+    earlier = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    runs = t.withColumn("prior_in_part", F.max("as_of").over(earlier))
     part_max = t.groupBy("part").agg(F.max("as_of").alias("part_max"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_max.select("part", F.max("part_max").over(before).alias("prior_parts"))

@@ -49,7 +49,7 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per seq; copies of a redelivered seq are identical."""
-    return messages.groupBy("seq").agg(F.first("payload", ignorenulls=False).alias("payload"))
+    return messages.select("seq", "payload").distinct()
 
 
 def _nonempty(c: Column) -> Column:

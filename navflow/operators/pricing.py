@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navflow.config import MONEY
+from navflow.config import MONEY, shared_dir
 from navflow.functions import is_trading_day, percent_half_up
 from navflow.operators.joins import bounded_broadcast, salted_join
 
@@ -176,13 +176,12 @@ def blocked_investor_days(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     prices, and then attached to the investors needing it with the salted
     join, so a widely held ticker is spread over many tasks.
     """
-    kept = trading_day_ticks(ticks.select("seq", "ticker", "as_of", "price"))
-    days = kept.select("as_of").distinct()
-    days = bounded_broadcast(days)
+    # The feed is read once; all that follows needs only which ticker has a price on which day.
+    shared_dir(ticks.sparkSession)
+    priced = trading_day_ticks(ticks.select("ticker", "as_of")).distinct().checkpoint(eager=True)
+    days = bounded_broadcast(priced.select("as_of").distinct())
     req = required_tickers(holdings)
     tickers = req.select("ticker").distinct()
-    held = bounded_broadcast(tickers)
-    prices = latest_price(kept.join(held, "ticker", "left_semi")).select("ticker", "as_of")
     lo, hi = days.agg(F.min("as_of"), F.max("as_of")).first()
     if lo is None:
         lo = hi = "1970-01-01"
@@ -190,7 +189,7 @@ def blocked_investor_days(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
         tickers.select("ticker", F.explode(F.sequence(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("as_of"))
         .join(days, "as_of", "left_semi")
     )
-    missing = grid.join(prices, ["ticker", "as_of"], "left_anti")
+    missing = grid.join(priced, ["ticker", "as_of"], "left_anti")
     per_inv = salted_join(req, missing, ["ticker"], spread_by=["investor_id"])
     per_inv = per_inv.repartition("investor_id", "as_of")
     return per_inv.groupBy("investor_id", "as_of").agg(

@@ -343,6 +343,13 @@ def portfolio_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return lines
 
 
+def report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The written report file of every portfolio: its name and how many lines it holds."""
+    root = _out(spark, "report_files", out_dir)
+    lines = _write_read(report.report_lines(_t(spark, data_dir, "nav_history")), f"{root}/lines")
+    return reports.write_report_files(lines, f"{root}/reports")
+
+
 # -------------------------------------------------------------- dimensions
 
 
