@@ -26,11 +26,19 @@ _PIECE = re.compile(rf"[{_SPACE}]*[^\W_]++(?=[{_MARK}{_SPACE}])|[{_SPACE}]*[^{_S
 _encoders: dict[int, "Encoder"] = {}
 
 
+def _added(token) -> str:
+    """A pattern for the added token ``token`` with the white space that it takes in."""
+    if token.single_word:
+        raise ValueError(f"{token.content!r} depends on the letters around it, so texts can't be cut there")
+    return rf"{f'[{_SPACE}]*' * token.lstrip}{re.escape(token.content)}{f'[{_SPACE}]*' * token.rstrip}"
+
+
 class Encoder(dict):
     """Token ids of texts; equal to encoding each text whole.
 
-    Texts are cut into words with the white space before them, and the library
-    encodes every distinct one once.  Strings of special tokens count as plain text.
+    Texts are cut at the strings of added tokens, such as ``<|endoftext|>``, which have
+    ids of their own.  What is between them is cut into words with the white space before
+    them, and the library encodes every distinct one once.
     """
 
     def __init__(self, vocabulary: str):
@@ -38,12 +46,13 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted(self.tokenizer.get_added_tokens_decoder().values(), key=lambda x: -len(x.content))
+        self.added = re.compile(f"({'|'.join(map(_added, added)) or '(?!)'})")
         # Byte-level vocabularies write a space as this letter.
         tokens = self.tokenizer.get_vocab(with_added_tokens=True)
         self.spaced = np.zeros(max(tokens.values(), default=0) + 1, bool)
         self.spaced[[i for token, i in tokens.items() if token.startswith("Ġ")]] = True
-        self.joins = int(self.spaced[self._ids([" a a"])[0]].sum()) == 2
+        self.joins = int(self.spaced[self._ids([" a a"])[0]].sum()) == 2 and not any(" " in x.content[1:] for x in added)
         self.new: list[str] = []
         self._forget()
 
@@ -68,7 +77,7 @@ class Encoder(dict):
         Words that begin with a space and have no other white space are encoded as one
         text: exactly their first tokens begin with a space, which tells them apart.
         """
-        joined = np.array([self.joins and word[0] == " " and not word[1:2].isspace() for word in self.new])
+        joined = np.array([self.joins and word[0] == " " and not word[1:2].isspace() and not self.added.match(word) for word in self.new])
         together = self._ids(["".join(x) for x in batched(compress(self.new, joined), _JOINED)])
         alone = self._ids(list(compress(self.new, ~joined)))
         ids = np.concatenate([np.zeros(0, np.uint32), *together, *alone])
@@ -90,7 +99,9 @@ class Encoder(dict):
             self._forget()
         pieces = []
         for text in texts:
-            found = _PIECE.findall(text or "")
+            found = []
+            for k, part in enumerate(self.added.split(text or "")):
+                found += [part] if k % 2 else _PIECE.findall(part)
             pieces.append(np.fromiter(map(self.__getitem__, found), np.int64, len(found)))
         if self.new:
             self._learn()

@@ -33,7 +33,7 @@ ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstu
 ODD_TEXTS = [
     None, "", " \n\t ", "a", "A", "one two", "one two three four five six", "ONE two three four five six", "1234 !!! ...",
     "x " * 3000, "no break   wide　space  two  \n\n three\x1c\x1d four\r\n", "日本語 の テキスト です", "naïve café ʼn 'tis it's we'll",
-    "l1\nl2\nl3\nl4\nl5", "l0\nl2\nl3\nl4\nl9", "same\nsame\nsame\nsame\nsame", "l1\nl2\n\nl3\nl4\nl5\n", "<|endoftext|> is plain text",
+    "l1\nl2\nl3\nl4\nl5", "l0\nl2\nl3\nl4\nl9", "same\nsame\nsame\nsame\nsame", "l1\nl2\n\nl3\nl4\nl5\n", "<|endoftext|> is one token <|endoftext|>\n\n<|endoftext|><|endoftext|>s <|endoftext|",
 ]
 
 
@@ -184,9 +184,7 @@ def test_language_model_adds_up_to_one_and_odd_texts_are_unknown(odd, documents)
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(jobs.vocabulary_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(jobs.vocabulary_path())
 
 
 def whole_ids(tokenizer, text) -> np.ndarray:
@@ -200,6 +198,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, documents):
     random = np.random.default_rng(3)
     alphabet = list("ab'sé1²³,.;:!?)<>_$%-Ġ") + [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "́", "日", "\U0001f600", "\x00"]
     texts += ["".join(random.choice(alphabet, 30)) for _ in range(2000)]
+    texts += ["".join(random.choice([*alphabet, "<|endoftext|>", "<|endoftext|>"], 30)) for _ in range(500)]
+    assert own.encode(["<|endoftext|>"])[0].tolist() == [50256]
     ids, begin = own.encode_documents(texts, 2)
     for text, a, b in zip(texts, begin, begin[1:]):
         assert ids[a:b].tolist() == whole_ids(tokenizer, text).tolist(), repr(text)
