@@ -26,6 +26,7 @@ END = "\r\n\r\n"
 # Smaller payloads are written out even if an earlier record has the same.
 LEAST_REVISIT_BYTES = 100
 
+_END = re.compile(END.encode())
 _LENGTH = re.compile(rb"(?i)(?:^|\r\n)content-length:[ \t]*(\d+)[ \t]*(?=\r\n|$)")
 
 
@@ -77,9 +78,10 @@ def _segments(keep: bool):
                 if name != file:  # what stands before the first candidate
                     file, at = name, value.size
                     continue
-                head = bytes(value[:65536]).partition(END.encode())[0] if value.size else b""
-                length = _LENGTH.search(head)
-                after = at + len(MAGIC) + len(head) + 2 * len(END) + int(length[1]) if length else -1
+                end = _END.search(value)
+                head = end.start() if end else value.size
+                length = _LENGTH.search(value, 0, head)
+                after = at + len(MAGIC) + head + 2 * len(END) + int(length[1]) if length else -1
                 rows.append((i, name, at, after))
                 at += len(MAGIC) + value.size
             index, names, begins, ends = map(list, zip(*rows)) if rows else ([], [], [], [])

@@ -372,7 +372,7 @@ def test_archives_round_trip_with_records_in_payloads(spark, scratch_dir):
     # Payloads made up to look like records, whole, cut off and with lengths that lead astray.
     inner = f"{MAGIC}WARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     html = [None, "", "short", "short", "long " * 40, "long " * 40, inner * 3, f"x{MAGIC}", MAGIC, f"a{MAGIC}Content-Length: 999999\r\n\r\nb", "é" * 60, "é" * 60, "\r\n\r\n" * 5, "end\r\n\r\n"]
-    rows = [(i, None if i % 2 else f"http://example.com/\r\n{i}", h) for i, h in enumerate(html)]
+    rows = [(i, None if i % 2 else f"http://example.com/\r\n{i}" + "x" * 100_000 * (i in (0, 6, 8)), h) for i, h in enumerate(html)]
     write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), f"{scratch_dir}/warc")
     found = {r["record_id"]: r for r in read_archives(spark, f"{scratch_dir}/warc").collect()}
     assert len(found) == len(html)
@@ -383,6 +383,7 @@ def test_archives_round_trip_with_records_in_payloads(spark, scratch_dir):
         assert r["record_type"] == ("response" if earlier == i else "revisit")
         assert r["refers_to"] == (None if earlier == i else f"<urn:page:{earlier}>")
         assert bytes(r["payload"]) == (payload if earlier == i else b"")
+        assert r["uri"] == (rows[i][1] and rows[i][1].replace("\r\n", " "))
         assert (r["payload_length"], r["payload_digest"]) == (len(payload), "sha256:" + hashlib.sha256(payload).hexdigest())
 
 
