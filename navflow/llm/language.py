@@ -24,6 +24,9 @@ ORDER = 3
 # Labelled documents that the models are fitted on, about, at most.
 TRAINING_DOCS = 4000
 
+# Each language has so many of them, about, or all that it has, even if that makes more in all.
+LEAST_DOCS = 20
+
 # Contexts of two or three bytes enter the trees when the training texts have them so often.
 LEAST_SEEN = 8
 
@@ -119,16 +122,30 @@ class Model:
         return out
 
 
+def sample_shares(counts: dict[str, int], most: int) -> dict[str, float]:
+    """The share of each language's documents to take, for about ``most`` in all."""
+    shares, left = {}, float(most)
+    for k, (lang, n) in enumerate(sorted(counts.items(), key=lambda x: x[1])):
+        take = min(n, max(LEAST_DOCS, left / (len(counts) - k)))
+        shares[lang] = take / n
+        left -= take
+    return shares
+
+
 def fit_languages(labelled: DataFrame, most: int = TRAINING_DOCS) -> Model | None:
     """The models of all values of ``lang``, learned from ``doc_id``, ``text`` and ``lang``.
 
     Of more than ``most`` documents a sample of about that size is taken by the hash
-    of the id.  None when there is nothing to learn from.
+    of the id.  All languages have equal shares of it, and those with fewer documents
+    give all and leave the rest to the others, so that no rare language is missed.
+    None when there is nothing to learn from.
     """
     ship_package(labelled.sparkSession)
-    labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, most / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    labelled = labelled.where("text != '' and lang is not null")
+    shares = sample_shares({r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}, most)
+    table = labelled.sparkSession.createDataFrame(list(shares.items()), "lang string, _share double")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    sample = labelled.join(F.broadcast(table), "lang").where(place < F.col("_share"))
     grams = sample.select("text", "lang").mapInArrow(_count_grams, "lang string, gram long, n long")
     counts = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     if not len(counts):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from navflow.llm import jobs
 from navflow.llm.fingerprints import fingerprint_edits
 from navflow.llm.jaccard_join import keys_of, near_duplicate_classes
-from navflow.llm.language import fit_languages, identify_languages
+from navflow.llm.language import fit_languages, identify_languages, sample_shares
 from navflow.llm.line_dedup import remove_repeated_lines
 from navflow.llm.mixing import mix_sources, mixed_documents, target_sizes
 from navflow.llm.packing import Plan, pack_documents
@@ -177,6 +177,20 @@ def test_language_model_adds_up_to_one_and_odd_texts_are_unknown(odd, documents)
     assert {r["lang_pred"] for r in identify_languages(odd, fit_languages(odd.where("false"))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Texts made up for the test: 3 of 3,003 documents are in a language of their own.
+    rows = [(i, f"the house number {i} and the garden", "en") for i in range(3000)]
+    rows += [(i, f"дом номер {i} и сад", "ru") for i in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, fit_languages(docs, most=40)).where("lang != lang_pred")
+    assert found.count() == 0
+
+
+def test_languages_share_the_sample():
+    assert sample_shares({"a": 1000, "b": 10, "c": 500}, 210) == {"a": 0.1, "b": 1, "c": 0.2}
+    assert sample_shares({}, 10) == {} and sample_shares({"a": 200, "b": 10**9}, 2) == {"a": 0.1, "b": 20 / 10**9}
+
+
 # --- Tokens -----------------------------------------------------------------
 
 
