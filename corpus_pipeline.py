@@ -27,8 +27,13 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language, which replaces the stated one; texts without a letter go."""
+    """Documents with their language, which replaces the stated one; null texts and those without a letter go.
+
+    Where no document states a language there is none to learn, and ``lang`` stays null.
+    """
     model = fit_languages(docs)
+    if model is None:
+        return _documents(docs.where(F.col("text").rlike(r"\p{L}")))
     found = identify_languages(docs.select(*COLUMNS), model, keep_text=True)
     return _documents(found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")))
 
