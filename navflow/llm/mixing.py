@@ -1,7 +1,7 @@
 """Mixing sources into one training corpus by target weights.
 
 The texts of each source, one after the other, are cut into blocks of a fixed number
-of words.  Every shard of the mix draws how many blocks it takes from each source.
+of words, which is lower for small sources.  Every shard of the mix draws how many blocks it takes from each source.
 The blocks that a source gives are numbered on through all shards, and a pseudorandom
 permutation of its block numbers, shifted anew in each pass over the source, says
 which block each number stands for.  So a source repeats no block before it has given
@@ -22,6 +22,9 @@ from navflow.llm.common import WORD, in_parts, stored, with_total_before
 BLOCK_WORDS = 256
 SHARDS = 64
 
+# A source has so many blocks at least, or one for each word, as whole blocks are taken.
+LEAST_BLOCKS = 16
+
 # No source is repeated more often than this.
 MOST_PASSES = 3
 
@@ -102,15 +105,16 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHAR
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in sources]
     targets = target_sizes(sizes, [1.0 + i % 3 for i in range(len(sources))])
-    blocks = [-(-s // block_words) for s in sizes]
-    slots = [min(MOST_PASSES * b, round(b * t / s)) if s else 0 for b, t, s in zip(blocks, targets, sizes)]
+    words = [max(1, min(block_words, s // LEAST_BLOCKS)) for s in sizes]
+    blocks = [-(-s // w) for s, w in zip(sizes, words)]
+    slots = [min(MOST_PASSES * b, max(1, round(b * t / s))) if s else 0 for b, t, s in zip(blocks, targets, sizes)]
     table = spark.createDataFrame(
-        [(r["source"], i, r["size"], float(targets[i]), r["first"], blocks[i], _stride(blocks[i]) if blocks[i] else 1) for i, r in enumerate(sources)],
-        "source string, source_no int, source_size long, target double, first long, blocks long, stride long",
+        [(r["source"], i, r["size"], float(targets[i]), r["first"], blocks[i], _stride(blocks[i]) if blocks[i] else 1, words[i]) for i, r in enumerate(sources)],
+        "source string, source_no int, source_size long, target double, first long, blocks long, stride long, block_words long",
     )
     known = F.broadcast(table)
-    documents = placed.join(known, placed["source"].eqNullSafe(table["source"])).select(
-        "doc_id", placed["source"], "source_no", "size", (F.col("before") - F.col("first")).alias("before")
+    placed = placed.join(known, placed["source"].eqNullSafe(table["source"])).select(
+        "doc_id", placed["source"], "source_no", "size", (F.col("before") - F.col("first")).alias("before"), "block_words"
     )
 
     counts = draw_shards(slots, shards, seed)
@@ -129,15 +133,15 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHAR
     block = F.pmod(F.pmod("number", "blocks") * F.col("stride") + F.pmod(shift, F.col("blocks")), F.col("blocks"))
     drawn = numbers.join(F.broadcast(table.select("source_no", "blocks", "stride")), "source_no").select("shard", "source_no", "number", block.alias("block"))
 
-    end = F.col("before") + F.col("size")
-    pieces = documents.where("size > 0").withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("before") / block_words), F.floor((end - 1) / block_words)))
+    end, length = F.col("before") + F.col("size"), F.col("block_words")
+    pieces = placed.where("size > 0").withColumn(
+        "block", F.explode(F.sequence(F.floor(F.col("before") / length), F.floor((end - 1) / length)))
     ).select(
-        "doc_id", "source_no", "block", F.greatest(F.lit(0), F.col("block") * block_words - F.col("before")).alias("begin"),
-        (F.least(end, (F.col("block") + 1) * block_words) - F.col("before")).alias("end"),
+        "doc_id", "source_no", "block", F.greatest(F.lit(0), F.col("block") * length - F.col("before")).alias("begin"),
+        (F.least(end, (F.col("block") + 1) * length) - F.col("before")).alias("end"),
     )
     times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    return Mix(documents, table.select("source", "source_no", "source_size", "target"), drawn, pieces.join(times, ["source_no", "block"]))
+    return Mix(placed.drop("block_words"), table.select("source", "source_no", "source_size", "target"), drawn, pieces.join(times, ["source_no", "block"]))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

@@ -379,6 +379,15 @@ def test_mixes_come_near_their_targets(table, request):
     assert words == {r["doc_id"]: r["taken"] for r in rows if r["taken"]}
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, "word " * 50, f"s{i // 2:02}") for i in range(120)] + [(200, "word", "t")]
+    taken, target = Counter(), {}
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[r["doc_id"] // 2] += r["taken"]
+        target[r["doc_id"] // 2] = r["target"]
+    assert min(target.values()) < 51 and all(taken[s] and abs(taken[s] - t) <= 8 for s, t in target.items())
+
+
 # --- Archives ---------------------------------------------------------------
 
 
