@@ -1,6 +1,7 @@
 """Removing passages of lines that already occurred elsewhere.
 
-Every three consecutive lines of a document form a window.  Windows overlap, so
+Every three consecutive lines of a document form a window, and a shorter document is
+one window.  Windows overlap, so
 a repeated passage of any length from three lines up is a run of repeated
 windows, and its lines are those that the windows cover together.
 """
@@ -37,7 +38,9 @@ def _windows(lines: Column) -> Column:
             three = [F.get(h, i + k) for k in range(WINDOW)]
             return F.struct(F.xxhash64(*three).alias("h"), F.hash(*three[::-1]).alias("g"), i.alias("pos"))
 
-        return F.when(F.size(h) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(h) - WINDOW), at))
+        # Only a text with nothing visible has a blank last line.
+        visible = F.get(h, F.size(h) - 1) != F.xxhash64(F.lit(""))
+        return F.when((F.size(h) >= WINDOW) | visible, F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - WINDOW, F.lit(0))), at))
 
     return _let(hashes, window)
 
@@ -50,8 +53,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     covers, as in a line repeated many times in a row.  Lines compare without
     white space at their ends.  Adds ``n_lines`` and ``removed_lines``.
 
-    Documents of fewer than three lines, null or empty texts and rows without an
-    id stay as they are.  Rows that share an id count as one document.
+    Of documents with fewer than three lines only whole copies go.  Null or blank texts
+    and rows without an id stay as they are.  Rows that share an id count as one document.
     """
     windows = docs.where("doc_id is not null and text is not null").select(
         "doc_id", F.explode(_windows(_lines("text"))).alias("w")

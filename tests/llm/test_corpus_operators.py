@@ -71,7 +71,7 @@ def without_repeats(texts: dict[int, str]) -> dict[int, str]:
     gone = defaultdict(set)
     for i in sorted(lines):
         own = [x.strip(" \t\r\n") for x in lines[i]]
-        for k in range(len(own) - 2):
+        for k in range(max(len(own) - 2, any(own))):
             seen = first.setdefault(tuple(own[k : k + 3]), (i, k))
             if seen != (i, k):
                 kept = range(seen[1], seen[1] + 3) if seen[0] == i else ()
@@ -90,6 +90,12 @@ def test_repeated_lines_go_but_the_first_stay(table, request):
     assert {i: t for i, t in found.items() if t is not None} == expected
 
 
+def test_whole_copies_of_short_documents_go(spark):
+    texts = ["one line", "one line ", "two\nlines", "two\nlines", "two", " ", " "]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["text"] for r in sorted(found)] == ["one line", "", "two\nlines", "", "two", " ", " "]
+
+
 # --- Vectors ----------------------------------------------------------------
 
 
