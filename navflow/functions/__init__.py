@@ -3,6 +3,7 @@
 from navflow.functions.calendar import is_trading_day, month_day
 from navflow.functions.dates import parse_strict_day
 from navflow.functions.json_fields import (
+    allow_repeated_names,
     field_string,
     field_type,
     is_absent,
@@ -19,6 +20,7 @@ from navflow.functions.money import (
 )
 
 __all__ = [
+    "allow_repeated_names",
     "div_half_up",
     "field_string",
     "field_type",

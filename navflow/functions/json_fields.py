@@ -8,25 +8,33 @@ field, and a truncated payload from a valid one, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects repeat a field name, the last one counting, in all queries of this session.
+
+    Without this setting Spark's parser rejects the whole object, whichever field it is.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_payload(payload: Column) -> Column:
     """Payload text as VARIANT; NULL for NULL, empty or non-JSON text.
 
-    The parser stops after the first value and ignores what follows.  Only a
-    payload that is one value and nothing else also parses inside brackets and as
-    the value of a field.
+    The parser stops after the first value and ignores what follows.  So the payload is parsed
+    as the first of two entries of an array; its hash comes back as the second only if the
+    payload is one value and nothing else.
     """
-    alone = (
-        F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
-        & F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}"))).isNotNull()
-    )
-    return F.when(alone, F.try_parse_json(payload))
+    mark = F.xxhash64(payload)
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.transform(F.array(both), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "long") == mark, F.try_variant_get(v, "$[0]", "variant")
+    ))[0]
 
 
 def is_json_object(v: Column) -> Column:

@@ -22,7 +22,7 @@ def round_half_up(x: Column, places: int = 2) -> Column:
 def div_half_up(num: Column, den: Column, places: int = 2, scale_by: int = 1) -> Column:
     """``num * scale_by / den`` rounded half away from zero to ``places``.
 
-    ``num`` and ``den`` are decimal or integral columns.  With ``n`` the
+    ``num`` and ``den`` are integral columns or decimals of up to four places.  With ``n`` the
     scaled numerator in units of ``10**-places``, the rounded magnitude is
     ``(2|n| + |den|) div (2|den|)``; the sign is that of the quotient.  NULL
     when either input is NULL or ``den`` is zero, and when the rounded
@@ -30,8 +30,8 @@ def div_half_up(num: Column, den: Column, places: int = 2, scale_by: int = 1) ->
     fits no stored money type then).  The result is ``decimal(38, places)``.
     """
     factor = F.lit(Decimal(2 * scale_by * 10**places))
-    numerator = F.try_add(F.try_multiply(F.abs(num), factor), F.abs(den)).try_cast("decimal(38,10)")
-    denominator = (F.abs(den) * 2).try_cast("decimal(38,10)")
+    numerator = F.try_add(F.try_multiply(F.abs(num), factor), F.abs(den)).try_cast("decimal(38,4)")
+    denominator = (F.abs(den) * 2).try_cast("decimal(38,4)")
     # ``div`` yields a long: take it only when the quotient is well inside
     # the long range, judged from an approximate quotient.
     in_range = F.try_divide(numerator, denominator) < F.lit(Decimal(4 * 10**18))

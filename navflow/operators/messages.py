@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from navflow.config import DEFAULT_SHARES, PRICE, STORED
 from navflow.functions import (
+    allow_repeated_names,
     div_half_up,
     field_string,
     field_type,
@@ -27,7 +28,7 @@ from navflow.functions import (
 )
 
 # Exact decimal used for numbers as written in messages.
-EXACT = "decimal(30,10)"
+EXACT = "decimal(38,4)"
 
 
 def exact_number(text: Column) -> Column:
@@ -44,11 +45,12 @@ VALUATION_TEXT = ["investor_id", "portfolio_id", "date"]
 VALUATION_NUMBERS = ["value", "change", "change_pct"]
 
 # A decimal number written as text: optional sign, digits, optional fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per seq; copies of a redelivered seq are identical."""
+    allow_repeated_names(messages.sparkSession)
     return messages.select("seq", "payload").distinct()
 
 

@@ -29,6 +29,30 @@ def newest_per_key(rows: DataFrame, order: str = "seq") -> DataFrame:
     return rows.groupBy(*KEY).agg(w.alias("w")).select(*KEY, *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
+def _winners(batch: DataFrame) -> DataFrame:
+    """The newest row of each key, stored in the shared folder."""
+    shared_dir(batch.sparkSession)
+    return newest_per_key(batch.select(*KEY, *MEASURES, "seq")).checkpoint(eager=True)
+
+
+def load_changes(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """What an upsert of ``batch`` changes in ``history``: one row for each key it inserts or updates.
+
+    ``action`` is ``insert`` or ``update``, and each measure has its value before and after.  NULL differs from
+    any value but not from NULL; keys restated unchanged have no row.
+    """
+    winners = _winners(batch)
+    stored = history.select(*KEY, *[F.col(m).alias(f"old_{m}") for m in MEASURES], F.lit(True).alias("_stored"))
+    stored = stored.join(bounded_broadcast(winners.select(*KEY)), KEY, "left_semi")
+    both = winners.join(stored, KEY, "left")
+    same = F.col("_stored").isNotNull()
+    for m in MEASURES:
+        same = same & F.col(f"old_{m}").eqNullSafe(F.col(m))
+    measures = [c for m in MEASURES for c in (F.col(f"old_{m}"), F.col(m).alias(f"new_{m}"))]
+    action = F.when(F.col("_stored").isNull(), "insert").otherwise("update")
+    return both.where(~same).select(*KEY, action.alias("action"), *measures, "seq")
+
+
 def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge accepted NAV rows (with ``seq``) into a NAV history.
 
@@ -40,8 +64,7 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     so they are checkpointed once to the shared folder; they are batch-sized,
     and the decoding upstream of them runs only once.
     """
-    shared_dir(batch.sparkSession)
-    winners = newest_per_key(batch.select(*KEY, *MEASURES, "seq")).checkpoint(eager=True)
+    winners = _winners(batch)
     keys = bounded_broadcast(winners.select(*KEY))
     kept = history.select(*KEY, *MEASURES).join(keys, KEY, "left_anti").withColumn(
         "seq", F.lit(None).cast("long")
@@ -49,31 +72,30 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
-def nav_rows_from_valuations(valuations: DataFrame, shares: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """NAV per share rows from daily valuations and shares outstanding.
+def nav_measures_from_valuations(valuations: DataFrame, shares: DataFrame) -> DataFrame:
+    """``valuations`` with their NAV measures as attempted, and whether the NAV table holds them (``fits``).
 
-    ``nav_per_share = value / shares`` and ``daily_change_per_share =
-    change / shares``, half away from zero to cents; ``daily_change`` is the
-    change of the whole portfolio.  Rows where a stored measure overflows
-    DECIMAL(10,2) are dropped.  Columns named in ``keep`` pass through.
+    Adds ``nav_per_share = value / shares`` and ``daily_change_per_share =
+    change / shares``, half away from zero to cents, and ``daily_change`` and
+    ``daily_change_pct``, the changes of the whole portfolio.
     """
     v = shares_lookup(valuations, shares)
     v = (
         v.withColumn("nav_per_share", money_div_half_up(F.col("value"), F.col("shares")))
+        .withColumn("daily_change", F.col("change"))
+        .withColumn("daily_change_pct", F.col("change_pct"))
         .withColumn("daily_change_per_share", money_div_half_up(F.col("change"), F.col("shares")))
     )
     # None of these is NULL for a valued day unless its computation left the
     # representable range, so NULL counts as not fitting.
-    measures = ["nav_per_share", "change", "change_pct", "daily_change_per_share"]
     fits = F.lit(True)
-    for m in measures:
+    for m in [*MEASURES, "daily_change_per_share"]:
         fits = fits & F.col(m).isNotNull() & fits_decimal(F.col(m))
-    return v.filter(fits).select(
-        "investor_id", "portfolio_id", "as_of",
-        F.col("nav_per_share").cast(STORED).alias("nav_per_share"),
-        F.col("change").cast(STORED).alias("daily_change"),
-        F.col("change_pct").cast(STORED).alias("daily_change_pct"),
-        F.col("daily_change_per_share").cast(STORED).alias("daily_change_per_share"),
-        "value",
-        *(keep or []),
-    )
+    return v.withColumn("fits", fits)
+
+
+def nav_rows_from_valuations(valuations: DataFrame, shares: DataFrame) -> DataFrame:
+    """NAV per share rows from daily valuations and shares outstanding, without those that don't fit."""
+    stored = nav_measures_from_valuations(valuations, shares).where("fits")
+    measures = [*MEASURES, "daily_change_per_share"]
+    return stored.select(*KEY, *[F.col(m).cast(STORED).alias(m) for m in measures], "value")

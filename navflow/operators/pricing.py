@@ -117,15 +117,15 @@ def portfolio_value(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     return portfolio_value_from_prices(held_prices(ticks, holdings), holdings)
 
 
-def add_daily_change(values: DataFrame) -> DataFrame:
-    """Change and percent change against the previous valued day.
+def add_daily_change(values: DataFrame, order: str = "as_of", keys: list[str] = K) -> DataFrame:
+    """Change and percent change against the previous valued day, or the row before in another ``order``.
 
     With ``p`` the value on the portfolio's previous valued date: if ``p > 0``
     the change is ``value - p`` and the percent is ``change / p * 100`` rounded
     half away from zero to 2 places; otherwise both are 0, including on the
     first valued date.  Skipped days are bridged.
     """
-    w = Window.partitionBy(*K).orderBy("as_of")
+    w = Window.partitionBy(*keys).orderBy(order)
     prev = F.lag("value").over(w)
     v = values.withColumn("_prev", prev)
     positive = F.col("_prev") > 0
@@ -143,15 +143,14 @@ def daily_valuations(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def investor_coverage(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Priced required tickers per investor-day with at least one priced.
+def investor_coverage(prices: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Priced required tickers per investor-day with at least one priced, from ``held_prices``.
 
     Columns: investor_id, as_of, n_priced, n_tickers.
     """
     req = required_tickers(holdings)
     n_req = req.groupBy("investor_id").agg(F.count(F.lit(1)).cast("int").alias("n_tickers"))
     req = req.join(n_req, "investor_id")
-    prices = held_prices(ticks, holdings)
     hits = salted_join(req, prices, ["ticker"], spread_by=["investor_id"])
     hits = hits.repartition("investor_id", "as_of")
     return hits.groupBy("investor_id", "as_of").agg(
@@ -162,7 +161,12 @@ def investor_coverage(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
 
 def complete_days(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     """Investor-days on which every required ticker has a price; no fill."""
-    cov = investor_coverage(ticks, holdings)
+    return complete_investor_days(held_prices(ticks, holdings), holdings)
+
+
+def complete_investor_days(prices: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The complete days of each investor from ``held_prices``."""
+    cov = investor_coverage(prices, holdings)
     return cov.filter(F.col("n_priced") == F.col("n_tickers")).select("investor_id", "as_of", "n_tickers")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.config import run_dir
-from navflow.operators import audit, dimensions, messages, nav, pricing, report, stats
+from navflow.functions import parse_strict_day
+from navflow.operators import audit, dimensions, live, messages, months, nav, performance, pricing, report, stats
 from navflow.sources import feeds, nav_store, reports
 from navflow.sources.versioned import VersionedTable
 from navflow.sources.tables import read_table, table_path
@@ -88,6 +89,28 @@ def ticks_to_valuations(spark: SparkSession, data_dir: str, out_dir: str | None
     return _write_read(v, _out(spark, "valuations", out_dir))
 
 
+def outdated_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live valuations that later ticks left outdated, with the figures to republish."""
+    ticks, holdings = _t(spark, data_dir, "ticks"), _t(spark, data_dir, "holdings")
+    return live.outdated_valuations(live.live_valuations(ticks, holdings), pricing.daily_valuations(ticks, holdings))
+
+
+def _stored_prices(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The latest price of each held ticker and trading day, stored because it is used more than once."""
+    return _write_read(pricing.held_prices(_t(spark, data_dir, "ticks"), _t(spark, data_dir, "holdings")), run_dir(spark, job))
+
+
+def change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which holdings made or lost each portfolio's money in every month."""
+    return months.change_attribution(_stored_prices(spark, data_dir, "change_attribution"), _t(spark, data_dir, "holdings"))
+
+
+def investor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every investor over all its portfolios."""
+    investors = dimensions.upsert_investors(_t(spark, data_dir, "investor_updates"))
+    return months.investor_statements(_stored_prices(spark, data_dir, "investor_statements"), _t(spark, data_dir, "holdings"), investors)
+
+
 def _nav_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     v = pricing.daily_valuations(_t(spark, data_dir, "ticks"), _t(spark, data_dir, "holdings"))
     return nav.nav_rows_from_valuations(v, _t(spark, data_dir, "shares"))
@@ -195,19 +218,20 @@ def valuation_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("seq", "investor_id", "portfolio_id", "date", "value", "change", "change_pct")
 
 
-def _considered(spark: SparkSession, data_dir: str, dated: bool) -> DataFrame:
+def _considered(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _classified(spark, data_dir).filter(~F.col("malformed") & messages.has_required_fields())
-    return c.filter(F.col("as_of").isNotNull()) if dated else c
+    return c.filter(F.col("as_of").isNotNull())
 
 
 def valuation_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete messages whose date is a real yyyy-m-d day, parsed."""
-    return _considered(spark, data_dir, True).select("seq", "date", "as_of")
+    dated = valuation_required_fields(spark, data_dir).select("seq", "date", parse_strict_day(F.col("date")).alias("as_of"))
+    return dated.filter(F.col("as_of").isNotNull())
 
 
 def money_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored measures rounded to cents and whether they fit DECIMAL(10,2)."""
-    return _considered(spark, data_dir, True).select(
+    return _considered(spark, data_dir).select(
         "seq", "nav_per_share", "daily_change", "daily_change_pct", "in_range"
     )
 
@@ -225,13 +249,13 @@ def shares_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nav_per_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """NAV per share (value / shares, cents half-up) of complete messages."""
-    c = _considered(spark, data_dir, True)
+    c = _considered(spark, data_dir)
     return c.select("seq", "shares", F.col("nav_x").try_cast("decimal(18,2)").alias("nav_per_share"))
 
 
 def nav_change_per_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily change per share (change / shares, cents half-up)."""
-    c = _considered(spark, data_dir, True)
+    c = _considered(spark, data_dir)
     return c.select("seq", F.col("change_ps_x").try_cast("decimal(18,2)").alias("daily_change_per_share"))
 
 
@@ -261,6 +285,11 @@ def nav_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return _write_read(merged, _out(spark, "nav_upsert", out_dir))
 
 
+def nav_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored NAV row that loading the valuation feed inserts or changes, before and after."""
+    return nav.load_changes(_t(spark, data_dir, "nav_history"), messages.accepted_nav_rows(_classified(spark, data_dir)))
+
+
 def nav_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact history plus upsert batches into one new snapshot."""
     table = nav_store.NavTable(spark, _out(spark, "nav_compaction", out_dir))
@@ -325,6 +354,11 @@ def portfolio_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.portfolio_analysis_view(stats.portfolio_analysis(_t(spark, data_dir, "nav_history")))
 
 
+def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, volatility and deepest drawdown of every portfolio."""
+    return performance.portfolio_performance(_t(spark, data_dir, "nav_history"))
+
+
 def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history in date order with each row's position."""
     return stats.ordered_history(_t(spark, data_dir, "nav_history"))

@@ -1,4 +1,4 @@
-"""Wire messages: publishing tables as JSON messages and replaying feeds.
+"""Wire messages: publishing tables as JSON messages.
 
 Messages are written as JSON lines or Parquet ``(seq, payload)`` envelopes to a
 folder, which a file-source stream or any consumer reads; a Kafka sink takes
@@ -55,40 +55,3 @@ def publish(messages: DataFrame, path: str, fmt: str = "json", options: dict[str
         writer.mode("overwrite").save(path)
     else:
         writer.save()
-
-
-def stage_feed(df: DataFrame, root: str, order: str, parts: int) -> list[str]:
-    """Split a table into ``parts`` folders of consecutive ``order`` values.
-
-    Range partitioning by ``order`` puts earlier rows in lower parts, and all
-    copies of one value in the same part.  Parts are written by one job under
-    ``<root>/staged``; ``deliver`` then moves them one by one into a landing
-    folder, which is how a feed arrives for a file-source stream.  Returns the
-    staged folders, oldest first.
-    """
-    staged = f"{root.rstrip('/')}/staged"
-    ranged = df.repartitionByRange(parts, order).sortWithinPartitions(order)
-    ranged.withColumn("part", F.spark_partition_id()).write.mode("overwrite").partitionBy("part").parquet(staged)
-    return [f"{staged}/part={i}" for i in range(parts)]
-
-
-def deliver(spark, staged_part: str, landing: str, index: int) -> str:
-    """Move one staged part into the landing folder as ``batch-<index>``.
-
-    A folder rename is atomic, so a stream never sees half a delivery.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staged_part)
-    fs = src.getFileSystem(conf)
-    dst_dir = jvm.org.apache.hadoop.fs.Path(landing)
-    fs.mkdirs(dst_dir)
-    target = f"{landing.rstrip('/')}/batch-{index:05d}"
-    if fs.exists(src) and not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
-        raise OSError(f"could not deliver {staged_part} to {target}")
-    return target
-
-
-def landing_glob(landing: str) -> str:
-    """Path pattern a stream reads to see every delivered batch folder."""
-    return f"{landing.rstrip('/')}/batch-*"

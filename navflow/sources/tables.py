@@ -87,14 +87,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, name: str, bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files of table ``name`` as a stream.
 
     The file source starts from the earliest file on first start and its
     checkpoint records which files each micro-batch consumed, so a restart
-    reads only files that arrived since.
+    reads only files that arrived since.  A micro-batch takes whole files, up to ``bytes_per_trigger``.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_trigger))
     return reader.parquet(path)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int | None = None) -> DataFrame:
+    """An input table's own files as a stream."""
+    path = table_path(data_dir, name)
+    # A stream reads a folder or a pattern, and a table may be a single file.
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", name, bytes_per_trigger)

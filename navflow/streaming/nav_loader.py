@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from navflow.config import STORED
 from navflow.operators import messages
-from navflow.operators.nav import nav_rows_from_valuations
+from navflow.operators.nav import KEY, MEASURES, nav_measures_from_valuations, newest_per_key
 from navflow.sources.nav_store import NavTable
+from navflow.streaming.triggers import triggered
 
 
 def start_nav_loader(
-    stream: DataFrame, shares: DataFrame, table: NavTable, checkpoint: str, available_now: bool = True
+    stream: DataFrame, shares: DataFrame, table: NavTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Load a stream of valuation messages (seq, payload) into a NAV table.
 
@@ -31,11 +33,10 @@ def start_nav_loader(
         table.write_outcomes(batch_id, messages.classify_valuations(batch, shares))
 
     writer = stream.select("seq", "payload").writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return triggered(writer, trigger).start()
 
 
-def start_tick_decoder(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_tick_decoder(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode a stream of raw tick messages into typed ticks and rejects.
 
     Each batch is written once to ``<out_root>/outcomes/batch_id=<n>``: typed
@@ -51,8 +52,7 @@ def start_tick_decoder(stream: DataFrame, out_root: str, checkpoint: str, availa
         ).write.mode("overwrite").parquet(f"{out_root}/outcomes/batch_id={batch_id}")
 
     writer = stream.select("seq", "payload").writeStream.foreachBatch(decode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return triggered(writer, trigger).start()
 
 
 def read_decoded(spark: SparkSession, out_root: str, what: str = "ticks") -> DataFrame:
@@ -69,23 +69,23 @@ def read_decoded(spark: SparkSession, out_root: str, what: str = "ticks") -> Dat
     return df.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols])
 
 
-def start_valuation_nav_loader(
-    valuations: DataFrame, shares: DataFrame, table: NavTable, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Turn a stream of emitted valuations into NAV rows, upserted per batch.
+REJECTS = ("investor_id string, portfolio_id string, emit_seq long, as_of date, "
+           "nav_per_share decimal(18,2), daily_change decimal(18,2), daily_change_pct decimal(18,2)")
+REJECT_COLUMNS = [c.split()[0] for c in REJECTS.split(", ")]
+
 
-    Each emission becomes a NAV row keyed by portfolio and day with its
-    ``emit_seq`` as the seq, so per key the latest emission wins; emissions
-    whose measures overflow DECIMAL(10,2) are dropped.
+def load_valuations(valuations: DataFrame, shares: DataFrame, table: NavTable, batch_id: int) -> None:
+    """Upsert emitted valuations into a NAV table as one batch, and quarantine those it can't hold.
+
+    Per portfolio and day the emission with the highest ``emit_seq`` wins.  A rejected one is kept
+    with its measures as JSON text.
     """
-    def load(batch: DataFrame, batch_id: int) -> None:
-        rows = nav_rows_from_valuations(batch, shares, keep=["emit_seq"])
-        best = rows.groupBy("investor_id", "portfolio_id", "as_of").agg(
-            F.max_by(F.struct("nav_per_share", "daily_change", "daily_change_pct"), "emit_seq").alias("w"),
-            F.max("emit_seq").alias("seq"),
-        ).select("investor_id", "portfolio_id", "as_of", "w.*", "seq")
-        table.write_batch(batch_id, best)
-
-    writer = valuations.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    measured = nav_measures_from_valuations(valuations, shares)
+    text = F.to_json(F.struct(*REJECT_COLUMNS), {"ignoreNullFields": "false"})
+    stored = newest_per_key(measured.where("fits").select(*KEY, *[F.col(m).cast(STORED).alias(m) for m in MEASURES], F.col("emit_seq").alias("seq")))
+    none = F.lit(None)
+    kept = stored.withColumn("payload", none.cast("string")).withColumn("reason", none.cast("string"))
+    rejected = measured.where("not fits").select(
+        *KEY, *[none.cast(STORED).alias(m) for m in MEASURES], F.col("emit_seq").alias("seq"), text.alias("payload"), F.lit("out_of_range").alias("reason")
+    )
+    table.write_outcomes(batch_id, kept.unionByName(rejected))

@@ -1,154 +1,69 @@
-"""Live valuation service: ticks in arrival order -> portfolio valuations.
+"""Live valuation service: ticks in feed order -> portfolio valuations.
 
-Semantics, per investor:
+A tick that completes the set of prices an investor needs for a day fires a valuation of
+all its portfolios (``navflow.operators.live``), with the change against each portfolio's
+previously emitted value.  ``OrderedFeed`` passes the ticks on in ``seq`` order.
 
-* ticks are taken in ``seq`` order; a repeated seq counts once; ticks on
-  non-trading days and tickers nobody holds are dropped before the state;
-* a buffer per trading day keeps the latest price of each required ticker;
-* when a tick completes the investor's required set for its day, every
-  portfolio of the investor is valued and emitted, and that day's buffer
-  empties (a later tick for the day starts a new buffer, which fires again
-  only on a new full set);
-* the change is measured against the portfolio's previously *emitted* value,
-  whatever its day: ``value - p`` and ``(value - p) / p * 100`` (half away from
-  zero, 2 places) when ``p > 0``, else both 0.
-
-The stream is joined with the static holdings, one row per investor that
-needs the tick's ticker, carrying that investor's ``(portfolio, quantity)``
-pairs for the ticker (at most one per portfolio), then grouped by investor
-into ``applyInPandasWithState``.  Buffers, learned
-holdings, previous values and the last seq are kept in checkpointed state,
-so a restart continues exactly where it stopped.  All money is integer cents
-inside the state function.
+Three tables below the service's folder are its state and its output, each with one part
+for each step: the valuations, the last tick of each ticker and day (``quotes``), and the latest
+valuation of each portfolio (``last``).  A restart goes on from them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
-import json
-from collections.abc import Iterator
-from decimal import Decimal
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from navflow.functions import is_trading_day
-from navflow.runtime import ship_package
-
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("investor_id", T.StringType()),
-    T.StructField("portfolio_id", T.StringType()),
-    T.StructField("as_of", T.DateType()),
-    T.StructField("value", T.DecimalType(18, 2)),
-    T.StructField("change", T.DecimalType(18, 2)),
-    T.StructField("change_pct", T.DecimalType(18, 2)),
-    T.StructField("emit_seq", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("json", T.StringType())])
-_OUT_COLS = [f.name for f in OUTPUT_SCHEMA.fields]
-
-
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _pct_hundredths(change: int, prev: int) -> int:
-    """``change / prev * 100`` in hundredths, half away from zero (prev > 0)."""
-    q = (2 * abs(change) * 10000 + prev) // (2 * prev)
-    return -q if change < 0 else q
 
+from navflow.operators.joins import bounded_broadcast
+from navflow.operators.live import EMISSIONS, QUOTES, add_emitted_change, fire_valuations, needed_ticks
+from navflow.operators.pricing import K
+from navflow.streaming.ordered import DEFAULT_LAG, OrderedFeed, StepTables
 
-def _money(cents: int) -> Decimal:
-    return Decimal(cents).scaleb(-2)
+VALUATIONS = ("investor_id string, portfolio_id string, as_of date, value decimal(18,2), "
+              "change decimal(18,2), change_pct decimal(18,2), emit_seq long")
 
 
-def value_investor(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, open_days: int | None = None
-) -> Iterator[pd.DataFrame]:
-    """State function of one investor for one micro-batch.
+class LiveValuation:
+    """Values the portfolios of ``holdings`` from an ordered feed of ticks.
 
-    With ``open_days`` set, buffers of days more than that many days older
-    than the newest day the investor has seen are dropped after the batch,
-    which bounds the state; by default incomplete days wait for ever.
-
-    Rows are one per (investor, tick): seq, ticker, day (days since
-    1970-01-01), cents (price in cents), n_required, and the ticker's
-    ``(portfolio_id, quantity)`` pairs of this investor as JSON text in
-    ``positions``, parsed only the first time the investor sees the ticker.
+    ``publish(valuations, step)`` gets what each step fired, and may get it again if the
+    step is repeated after a failure.  With ``open_days`` set, prices of days more than that
+    many days older than the newest day of the steps before are forgotten, which bounds
+    the state; by default incomplete days wait for ever.
     """
-    (investor_id,) = key
-    if state.exists:
-        st = json.loads(state.get[0])
-        st["buf"] = {int(k): v for k, v in st["buf"].items()}
-    else:
-        st = {"max_seq": None, "buf": {}, "hold": {}, "prev": {}}
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates(subset=["seq"]).sort_values("seq", kind="stable")
-    max_seq = st["max_seq"]
-    if max_seq is not None:
-        rows = rows[rows["seq"] > max_seq]
-    if rows.empty:
-        return
-    buf, hold, prev = st["buf"], st["hold"], st["prev"]
-    known = {t for port in hold.values() for t in port}
-    n_required = int(rows["n_required"].iloc[0])
-    out: list[tuple] = []
-    for seq, ticker, day, price, positions in zip(
-        rows["seq"].tolist(), rows["ticker"].tolist(), rows["day"].tolist(), rows["cents"].tolist(),
-        rows["positions"].tolist(),
-    ):
-        if ticker not in known:
-            for pos in json.loads(positions):
-                hold.setdefault(pos["portfolio_id"], {})[ticker] = int(pos["quantity"])
-            known.add(ticker)
-        day_buf = buf.setdefault(day, {})
-        day_buf[ticker] = price
-        if len(day_buf) == n_required:
-            as_of = _EPOCH + dt.timedelta(days=day)
-            for port in sorted(hold):
-                value = sum(q * day_buf[t] for t, q in hold[port].items())
-                p = prev.get(port, 0)
-                change = value - p if p > 0 else 0
-                pct = _pct_hundredths(change, p) if p > 0 else 0
-                out.append((investor_id, port, as_of, _money(value), _money(change), _money(pct), seq))
-                prev[port] = value
-            del buf[day]
-    st["max_seq"] = int(rows["seq"].iloc[-1])
-    if open_days is not None:
-        newest = max(int(rows["day"].max()), st.get("newest", -(10**9)))
-        st["newest"] = newest
-        for day in [d for d in buf if d < newest - open_days]:
-            del buf[day]
-    state.update((json.dumps(st, separators=(",", ":")),))
-    if out:
-        yield pd.DataFrame(out, columns=_OUT_COLS)
-
 
-def valuation_stream(ticks: DataFrame, holdings: DataFrame, open_days: int | None = None) -> DataFrame:
-    """Streaming valuations from a tick stream and static holdings.
-
-    ``open_days`` optionally expires incomplete day buffers (see
-    ``value_investor``); the default keeps them, as the live service does.
-    """
-    ship_package(ticks.sparkSession)
-    n_req = holdings.select("investor_id", "ticker").distinct().groupBy("investor_id").agg(
-        F.count(F.lit(1)).alias("n_required")
-    )
-    held = holdings.groupBy("investor_id", "ticker").agg(
-        F.to_json(F.collect_list(F.struct("portfolio_id", "quantity"))).alias("positions")
-    ).join(n_req, "investor_id")
-    t = ticks.filter(is_trading_day("as_of")).select(
-        "seq", "ticker",
-        F.datediff("as_of", F.lit("1970-01-01").cast("date")).alias("day"),
-        (F.col("price") * 100).cast("long").alias("cents"),
-    )
-    joined = t.join(held, "ticker")
-    func = value_investor if open_days is None else functools.partial(value_investor, open_days=open_days)
-    return joined.groupBy("investor_id").applyInPandasWithState(
-        func, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    def __init__(
+        self, spark: SparkSession, root: str, holdings: DataFrame, lag: int | None = DEFAULT_LAG,
+        open_days: int | None = None, publish: Callable[[DataFrame, int], None] | None = None,
+    ):
+        self.holdings = holdings
+        self.open_days = open_days
+        self.publish = publish
+        self.tables = StepTables(spark, root)
+        self.feed = OrderedFeed(spark, f"{root}/feed", self.value_ticks, lag)
+
+    def value_ticks(self, ticks: DataFrame, step: int) -> None:
+        """Value the portfolios for ticks that all come after those of earlier steps."""
+        ticks = needed_ticks(ticks, self.holdings).persist()
+        days = bounded_broadcast(ticks.select("as_of").distinct())
+        quotes = self.tables.read("quotes", QUOTES, before=step)
+        if self.open_days is not None:
+            newest = quotes.agg(F.max("as_of").alias("newest"))
+            quotes = quotes.join(F.broadcast(newest), F.col("as_of") >= F.date_sub("newest", self.open_days)).drop("newest")
+        fired = self.tables.read("valuations", VALUATIONS, before=step).groupBy("investor_id", "as_of").agg(F.max("emit_seq").alias("seq"))
+        emitted = fire_valuations(ticks, self.holdings, quotes.join(days, "as_of", "left_semi"), fired.join(days, "as_of", "left_semi"))
+        last = self.tables.latest("last", EMISSIONS, step)
+        self.tables.write("valuations", add_emitted_change(emitted, last), step)
+        new = self.tables.spark.read.schema(VALUATIONS).parquet(f"{self.tables.root}/valuations/step={step}")
+        newest = last.unionByName(new.select(*last.columns)).groupBy(*K).agg(F.max_by(F.struct("as_of", "value", "emit_seq"), "emit_seq").alias("w"))
+        self.tables.write("last", newest.select(*K, "w.*"), step)
+        self.tables.write("quotes", ticks.groupBy("as_of", "ticker").agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price")), step)
+        ticks.unpersist()
+        if self.publish:
+            self.publish(new, step)
+
+    def valuations(self) -> DataFrame:
+        """Everything emitted so far."""
+        return self.tables.read("valuations", VALUATIONS)

@@ -193,21 +193,15 @@ def test_event_time_valuation_equals_batch_on_closed_days(spark, folder13, scrat
 
 
 def test_expiring_open_days_drops_only_stale_buffers(spark, scratch_dir):
-    from navflow.sources import feeds
-    from navflow.sources.tables import read_stream
-    from navflow.streaming import valuation
+    from navflow.sources.tables import SCHEMAS
+    from navflow.streaming.valuation import LiveValuation
 
     # Z for 2023-12-29 arrives after the feed reached 2024-01-03: with one
-    # open day the 12-29 buffer has expired, so the late tick fires nothing.
-    folder = write_tables(spark, f"{scratch_dir}/in", {"ticks": TICKS + LATE[:1], "holdings": HOLDINGS})
-    staged = feeds.stage_feed(jobs.read_table(spark, folder, "ticks"), f"{scratch_dir}/feed", "seq", 2)
-    for i, part in enumerate(staged):
-        feeds.deliver(spark, part, f"{scratch_dir}/landing", i)
-        out = valuation.valuation_stream(read_stream(spark, feeds.landing_glob(f"{scratch_dir}/landing"), "ticks"),
-                                         jobs.read_table(spark, folder, "holdings"), open_days=1)
-        q = (out.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck")
-             .trigger(availableNow=True).start(f"{scratch_dir}/out"))
-        q.awaitTermination()
-    rows = spark.read.parquet(f"{scratch_dir}/out").collect()
+    # open day the prices of 12-29 have expired, so the late tick fires nothing.
+    holdings = spark.createDataFrame(HOLDINGS, SCHEMAS["holdings"])
+    service = LiveValuation(spark, scratch_dir, holdings, open_days=1)
+    for step, rows in enumerate([TICKS[:7], TICKS[7:], LATE[:1]]):
+        service.value_ticks(spark.createDataFrame(rows, SCHEMAS["ticks"]), 2 * step)
+    rows = service.valuations().collect()
     assert all(r["emit_seq"] != 14 for r in rows)
     assert _as_map(rows) == FIRST_13

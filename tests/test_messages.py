@@ -126,3 +126,28 @@ def test_text_after_the_object_is_malformed_and_numbers_round_once(spark):
     from decimal import Decimal
 
     assert {r[0]: r[1] for r in rows.select("n", exact_number(F.col("n"))).collect()} == {n: Decimal(v) for n, v in numbers.items()}
+
+
+def test_repeated_names_and_trailing_text(spark):
+    day = '"date": "2024-01-05", "value": 1.0'
+    out = _classify(spark, [
+        '{' + BASE + ', "note": 1, "note": 2, ' + day + '}',
+        '{' + BASE + ', ' + day + '} {"more": 1}',
+        '{' + BASE + ', ' + day + '}, {"more": 1}',
+        '{' + BASE + ', ' + day + '}] [',
+        ' {' + BASE + ', ' + day + '}\n',
+    ])
+    assert [out[i]["reason"] for i in range(1, 6)] == [None, "malformed", "malformed", "malformed", None]
+
+
+def test_values_of_24_digits_divide_exactly(spark):
+    value = "3" + "0" * 23
+    out = _classify(spark, ['{' + BASE + ', "date": "2024-01-05", "value": ' + value + '}'], shares=[("Inv1", "P11", 10**12)])
+    assert out[1]["nav_x"] == Decimal(3 * 10**11) and out[1]["reason"] == "out_of_range"
+
+
+def test_price_text_is_a_plain_decimal_number(spark):
+    texts = ["10.5", "10.5\\n", " 10.5", "1e3", "+.5", "5."]
+    rows = [(i, T0, '{"TICK": "X", "DATE": "2024-01-05", "PRICE": "' + t + '"}') for i, t in enumerate(texts)]
+    found = messages.classify_ticks(spark.createDataFrame(rows, SCHEMAS["tick_messages"])).orderBy("seq").collect()
+    assert [r["reason"] for r in found] == [None, "malformed", "malformed", "malformed", None, None]
