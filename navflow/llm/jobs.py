@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.config import run_dir
-from navflow.llm.common import in_parts, with_total_before
+from navflow.llm.common import GAP, in_parts, with_total_before
+from navflow.llm.clustering import cluster_vectors
 from navflow.llm.fingerprints import fingerprint_edits
 from navflow.llm.jaccard_join import near_duplicate_classes
 from navflow.llm.language import languages
 from navflow.llm.line_dedup import remove_repeated_lines
 from navflow.llm.mixing import mix_sources
 from navflow.llm.packing import pack_documents
+from navflow.llm.search import best_documents
+from navflow.llm.substring_dedup import remove_repeated_passages
 from navflow.llm.token_files import read_token_files, write_token_files
 from navflow.llm.toxicity import toxicity
 from navflow.llm.vector_links import link_vectors
@@ -106,3 +109,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of all documents, learned from three quarters of those that state it."""
     return languages(_table(spark, data_dir, "documents"), held_out=_fold(4, 2))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item."""
+    return best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What passages of 50 words and more, repeated from earlier documents, take of all documents."""
+    kept = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), GAP, " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters after five rounds."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=40, rounds=5, seed=2)
+    return found.select(*found.columns[:-1], F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))

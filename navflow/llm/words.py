@@ -20,7 +20,8 @@ _U = np.uint64
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_EXACT_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_CODES = _EXACT_CODES.copy()
 _CODES[65:91] = _CODES[97:123]  # A-Z hash as a-z
 _powers: list[np.ndarray] = []
 
@@ -53,10 +54,11 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         at = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and for each document the index of its first word (and the end).
 
-    Without ``punctuation``, ASCII punctuation separates words as white space does.
+    Without ``punctuation``, ASCII punctuation separates words as white space does.  Without
+    ``fold_case``, A-Z differ from a-z.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -70,7 +72,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True)
     ends[edge - 1] = word[edge - 1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
     power, inverse = _power_tables(len(data))
-    total = np.cumsum(_CODES[data] * power[: len(data)])
+    total = np.cumsum((_CODES if fold_case else _EXACT_CODES)[data] * power[: len(data)])
     total = np.concatenate([np.zeros(1, np.uint64), total])
     hashes = mixed((total[last + 1] - total[first]) * inverse[first])
     return hashes, np.searchsorted(first, offsets)
