@@ -7,7 +7,8 @@ terms bounds every score in the interval.  The search takes the intervals with t
 first, scores the document with the largest impact, and goes on with the intervals on both sides of it.
 Intervals bounded below the best scores found so far are never looked into.
 
-Portions are searched independently and their best documents merged.  All steps work on many
+Documents that hold the same of the commonest terms, such as those of one language, are numbered side by side, which
+keeps bounds low.  Portions are searched independently and their best documents merged.  All steps work on many
 intervals of all queries at once.
 """
 
@@ -34,8 +35,11 @@ QUERY_BLOCK = 2_000
 # Postings that one table covers at most, unless a single document has more.
 PORTION_POSTINGS = 500_000
 
+# Documents are numbered by which of so many of the commonest terms they hold.
+ORDER_TERMS = 24
+
 # Intervals of so few documents are scored document by document.
-LEAF = 16
+LEAF = 64
 
 # Intervals of each query that one step looks into.
 STEP = 32
@@ -79,6 +83,14 @@ class Postings:
         return found
 
 
+def similar_first(terms: np.ndarray, docs: np.ndarray, n_docs: int, common: np.ndarray) -> np.ndarray:
+    """An order of the documents in which those with the same ``common`` terms are neighbours."""
+    held = np.zeros(n_docs, np.int64)
+    for i, term in enumerate(common):
+        held[docs[terms == term]] |= 1 << (len(common) - 1 - i)
+    return np.argsort(held, kind="stable")
+
+
 class Queries:
     """Queries as runs of term numbers with how often each term occurs."""
 
@@ -239,6 +251,7 @@ def _search(texts: DataFrame, asked: list, best: int) -> DataFrame:
     # One row for each term of the block's queries.
     holding = dict(map(tuple, counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect()))
     weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holding.get(t, 0) + 1))) for t in range(len(known))], np.int64)
+    common = np.array(sorted(holding, key=holding.get, reverse=True)[:ORDER_TERMS])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = Ranking(len(queries.lengths), best)
@@ -256,7 +269,10 @@ def _search(texts: DataFrame, asked: list, best: int) -> DataFrame:
             m = 25 + 75 * n * n_docs // n_terms
             impacts = weights[terms] * (1_000_000_000 * tf // (1000 * tf + 8 * m[doc]))
             if len(terms):
-                search_portion(Postings(terms, doc, impacts, len(known), len(ids)), queries, ids, ranking)
+                order = similar_first(terms, doc, len(ids), common)
+                number = np.empty(len(ids), np.int64)
+                number[order] = np.arange(len(ids))
+                search_portion(Postings(terms, number[doc], impacts, len(known), len(ids)), queries, ids[order], ranking)
 
         size = 0
         for batch in batches:
