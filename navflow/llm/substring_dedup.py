@@ -81,10 +81,20 @@ def _after_first(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
-_ENTRIES = pa.schema([("range", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("places", pa.binary())])
+_ENTRIES = pa.schema([("range", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary()), ("least", pa.int64()), ("docs", pa.binary()), ("places", pa.binary())])
 _REPEATED = pa.schema([("doc_id", pa.int64()), ("places", pa.list_(pa.int32()))])
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Integers from 0 on in the fewest bytes each that hold them all."""
+    return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
+
+
+def _wide(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` integers of ``_narrow``."""
+    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64)
+
+
 def _deal(batches: Iterator[pa.RecordBatch], window: int, ranges: int) -> Iterator[pa.RecordBatch]:
     """The windows of documents dealt to ranges; those known to be repeated come without hashes."""
     for one, two, docs, places in _portions(batches, window):
@@ -96,17 +106,19 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, ranges: int) -> Iterat
             chosen = chosen[np.argsort(number[chosen], kind="stable")]
             cuts = np.flatnonzero(np.diff(number[chosen])) + 1
             for part in np.split(chosen, cuts) if len(chosen) else []:
-                rows.append((int(number[part[0]]), None if known else one[part].tobytes(), docs[part].astype(np.int64).tobytes(), places[part].tobytes()))
+                least = int(docs[part].min())
+                above = docs[part].astype(np.uint64) - np.uint64(least % 2**64)  # ids may lie further apart than 2**63
+                rows.append((int(number[part[0]]), len(part), None if known else one[part].tobytes(), least, _narrow(above), _narrow(places[part])))
         for at in range(0, len(rows), 256):
             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows[at : at + 256]), _ENTRIES)], schema=_ENTRIES)
 
 
 def _repeated(entries: pa.Table) -> pa.Table:
     """The windows of one range that also start in an earlier document, by document."""
-    docs, places, hashes, settled = [], [], [], []
-    for h, d, p in zip(*(entries.column(c).to_pylist() for c in ("hashes", "docs", "places"))):
+    hashes, settled = [], []
+    for n, h, least, d, p in zip(*(entries.column(c).to_pylist() for c in ("n", "hashes", "least", "docs", "places"))):
         into = settled if h is None else hashes
-        into.append((np.frombuffer(d, np.int64), np.frombuffer(p, np.int32), *([] if h is None else [np.frombuffer(h, np.uint64)])))
+        into.append((_wide(d, n) + least, _wide(p, n).astype(np.int32), *([] if h is None else [np.frombuffer(h, np.uint64)])))
     if hashes:
         d, p, h = map(np.concatenate, zip(*hashes))
         later = _after_first(h, d)
@@ -136,7 +148,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # A word and the gap after it take some six bytes.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(32, size // 6 // RANGE_WINDOWS)
-    entries = texts.mapInArrow(lambda batches: _deal(batches, window, ranges), "range int, hashes binary, docs binary, places binary")
+    entries = texts.mapInArrow(lambda batches: _deal(batches, window, ranges), "range int, n int, hashes binary, least long, docs binary, places binary")
     found = entries.groupBy("range").applyInArrow(_repeated, "doc_id long, places array<int>")
     places = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"))
     return places.select("doc_id", _intervals(F.col("places"), window).alias("passages"))

@@ -45,7 +45,7 @@ def test_made_up_repeats_in_small_portions(spark, monkeypatch):
     rng = random.Random(5)
     texts = ["".join(rng.choice(["a", "b", "A", "bb"]) + rng.choice([" ", "\n", " \t"]) for _ in range(rng.randint(0, 60))) for _ in range(80)]
     texts += [None, "", "  ", texts[3], texts[3] + "tail", "x " * 500, "x " * 700, "naïve " * 9]
-    docs = [((i * 37) % 97, t) for i, t in enumerate(texts)]
+    docs = [((i * 37) % 97 * 10 ** (i % 2 * 16) - 50, t) for i, t in enumerate(texts)]
     monkeypatch.setattr(substring_dedup, "PORTION_WINDOWS", 50)
     frame = spark.createDataFrame([(*d, 1, "p") for d in docs], "doc_id long, text string, n_removed int, passages string").repartition(3)
     got = remove_repeated_passages(frame, window=6)
