@@ -1,26 +1,31 @@
 """Mixing sources into one training corpus by target weights.
 
 The texts of each source, one after the other, are cut into blocks of a fixed number
-of words, which is lower for small sources.  Every shard of the mix draws how many blocks it takes from each source.
-The blocks that a source gives are numbered on through all shards, and a pseudorandom
-permutation of its block numbers, shifted anew in each pass over the source, says
-which block each number stands for.  So a source repeats no block before it has given
-all, and any part of the mix can be made, or made again, by itself.
+of words, which is lower for small sources.  A multinomial draw for each source says how many of its blocks every shard of
+the mix takes.  The blocks that a source gives are numbered on through all shards, and a pseudorandom permutation of
+its block numbers, another one in each pass over the source, says which block each number stands
+for.  So a source repeats no block before it has given all, and any part of the mix can be
+made, or made again, by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import gcd
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.llm.common import WORD, in_parts, stored, with_total_before
+from navflow.llm.words import mixed
+from navflow.runtime import ship_package
 
 BLOCK_WORDS = 256
-SHARDS = 64
+
+# Blocks of a shard, about.
+SHARD_BLOCKS = 1 << 14
 
 # A source has so many blocks at least, or one for each word, as whole blocks are taken.
 LEAST_BLOCKS = 16
@@ -29,47 +34,38 @@ LEAST_BLOCKS = 16
 MOST_PASSES = 3
 
 
-def target_sizes(sizes: list[int], weights: list[float], most: float = MOST_PASSES) -> list[float]:
-    """The words to take of each source, as many as there are in all.
+def target_sizes(sources: DataFrame, most: float = MOST_PASSES) -> DataFrame:
+    """Adds ``target``, the words to take of each source: all sources together as many as they have.
 
-    Sources share the total by weight; none gets more than ``most`` times its size, and
+    ``sources`` has ``size`` and ``weight`` of each.  They share the total by weight; none gets more than ``most`` times its size, and
     what it can't take is shared by weight among the others until all fit.
     """
-    targets, free, rest = [0.0] * len(sizes), list(range(len(sizes))), float(sum(sizes))
-    while free:
-        unit = rest / sum(weights[i] for i in free)
-        full = [i for i in free if unit * weights[i] > most * sizes[i]]
-        for i in full or free:
-            targets[i] = most * sizes[i] if full else unit * weights[i]
-        rest -= sum(targets[i] for i in full)
-        free = [i for i in free if full and i not in full]
-    return targets
+    # Sources reach their limit in the order of limit by weight.  The share of a unit of weight grows with each that is
+    # left out at its limit, and is highest when just those are out that can't take their share.
+    limit = F.col("size") * F.lit(float(most))
+    every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = Window.orderBy(limit / F.col("weight"), "size").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.sum("size").over(every) - F.coalesce(F.sum(limit).over(earlier), F.lit(0))
+    weights = F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))
+    shared = sources.withColumn("_unit", rest / weights)
+    return shared.withColumn("target", F.least(limit, F.max("_unit").over(every) * F.col("weight"))).drop("_unit")
 
 
-def draw_shards(slots: list[int], shards: int = SHARDS, seed: int = 0) -> np.ndarray:
-    """How many blocks each shard (row) takes from each source, in all exactly ``slots``.
+def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The place of each ``index`` in a pseudorandom permutation of the numbers below ``size``, one for each ``key``.
 
-    Each shard draws its blocks' sources at random by what is still to be taken.
+    A Feistel network permutes the numbers of an even count of bits; what falls outside goes through again.
     """
-    random = np.random.default_rng(seed)
-    left = np.array(slots, np.int64)
-    counts = np.zeros((shards, len(left)), np.int64)
-    for shard in range(shards):
-        want = int(left.sum()) // (shards - shard)
-        while want:
-            drawn = np.minimum(random.multinomial(want, left / left.sum()), left)
-            counts[shard] += drawn
-            left -= drawn
-            want -= int(drawn.sum())
-    return counts
-
-
-def _stride(blocks: int) -> int:
-    """A step through ``blocks`` numbers that meets each once: near the golden section, prime to ``blocks``."""
-    step = max(1, min(int(blocks * 0.6180339887), (1 << 62) // max(1, blocks)))
-    while gcd(step, blocks) != 1:
-        step -= 1
-    return step
+    half = ((np.frexp(np.maximum(size - 1, 1).astype(float))[1] + 1) // 2).astype(np.uint64)
+    mask = (np.uint64(1) << half) - np.uint64(1)
+    found, todo = index.astype(np.uint64), np.arange(len(index))
+    while len(todo):
+        left, right = found[todo] >> half[todo], found[todo] & mask[todo]
+        for step in range(4):
+            left, right = right, left ^ (mixed(mixed(right + key[todo].astype(np.uint64)) + np.uint64(step)) & mask[todo])
+        found[todo] = left << half[todo] | right
+        todo = todo[found[todo] >= size[todo].astype(np.uint64)]
+    return found.astype(np.int64)
 
 
 @dataclass
@@ -89,49 +85,54 @@ class Mix:
     parts: DataFrame
 
 
-def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> Mix:
+def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> Mix:
     """Plans a mix of ``docs`` (``doc_id``, ``text``, ``source``) that is as long as they are.
 
     Sources in the order of their code points, null last, weigh 1, 2, 3 and again 1, 2, 3.
     Null and empty texts have no words and are never taken.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     order = ["source", "doc_id"]
     parts = in_parts(docs.select("doc_id", "source", size.alias("size")), order, "sized-documents")
     placed = stored(with_total_before(parts, order, "size", "before").drop("part"), "placed-documents")
-    # One row for each source.
-    sources = placed.groupBy("source").agg(F.sum("size").alias("size"), F.min("before").alias("first")).collect()
-    sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["size"] for r in sources]
-    targets = target_sizes(sizes, [1.0 + i % 3 for i in range(len(sources))])
-    words = [max(1, min(block_words, s // LEAST_BLOCKS)) for s in sizes]
-    blocks = [-(-s // w) for s, w in zip(sizes, words)]
-    slots = [min(MOST_PASSES * b, max(1, round(b * t / s))) if s else 0 for b, t, s in zip(blocks, targets, sizes)]
-    table = spark.createDataFrame(
-        [(r["source"], i, r["size"], float(targets[i]), r["first"], blocks[i], _stride(blocks[i]) if blocks[i] else 1, words[i]) for i, r in enumerate(sources)],
-        "source string, source_no int, source_size long, target double, first long, blocks long, stride long, block_words long",
-    )
-    known = F.broadcast(table)
-    placed = placed.join(known, placed["source"].eqNullSafe(table["source"])).select(
+
+    # One row for each source, so one task can order them all.
+    sources = placed.groupBy("source").agg(F.sum("size").alias("size"), F.min("before").alias("first"))
+    sources = sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1)
+    sources = target_sizes(sources.withColumn("weight", F.col("source_no") % 3 + 1))
+    sources = sources.withColumn("block_words", F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("size") / LEAST_BLOCKS))))
+    sources = sources.withColumn("blocks", F.ceil(F.col("size") / F.col("block_words")))
+    wanted = F.greatest(F.lit(1), F.round(F.col("blocks") * F.col("target") / F.col("size")).cast("long"))
+    sources = stored(sources.withColumn("slots", F.when(F.col("size") > 0, F.least(F.col("blocks") * MOST_PASSES, wanted)).otherwise(0)), "sources")
+    placed = placed.join(sources.drop("size"), placed["source"].eqNullSafe(sources["source"])).select(
         "doc_id", placed["source"], "source_no", "size", (F.col("before") - F.col("first")).alias("before"), "block_words"
     )
 
-    counts = draw_shards(slots, shards, seed)
-    before = np.cumsum(counts, axis=0) - counts
-    runs = [(s, i, int(before[s, i]), int(counts[s, i])) for s in range(shards) for i in range(len(sources)) if counts[s, i]]
-    # A run of blocks is unrolled in two steps, so that no task has to make all of a long one.
-    span = 1 << 14
-    numbers = (
-        spark.createDataFrame(runs, "shard int, source_no int, first_number long, count long")
-        .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(span).cast("long"))))
-        .repartition("shard", "source_no", "_from")
-        .withColumn("_place", F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + span, "count") - 1)))
-        .withColumn("number", F.col("_place") + F.col("first_number"))
+    shards = 1 + (sources.agg(F.sum("slots")).first()[0] or 0) // shard_blocks
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, slots, blocks in zip(*(batch.column(c).to_pylist() for c in ("source_no", "slots", "blocks"))):
+                counts = np.random.default_rng([seed, number]).multinomial(slots, np.full(shards, 1 / shards))
+                some = np.flatnonzero(counts)
+                columns = [np.full(len(some), number), np.full(len(some), blocks), some, (np.cumsum(counts) - counts)[some], counts[some]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["source_no", "blocks", "shard", "first_number", "count"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, blocks, shard, number = (batch.column(c).to_numpy() for c in ("source_no", "blocks", "shard", "number"))
+            if len(number):
+                key = mixed(source.astype(np.uint64) * np.uint64(MOST_PASSES + 1) + (number // blocks).astype(np.uint64) + mixed(np.full(len(number), seed, np.uint64)))
+                columns = [shard, source, number, permuted(number % blocks, blocks, key)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["shard", "source_no", "number", "block"])
+
+    counts = sources.where("slots > 0").select("source_no", "slots", "blocks").mapInArrow(draw, "source_no long, blocks long, shard long, first_number long, count long")
+    numbers = counts.repartition("source_no", "shard").select(
+        "source_no", "blocks", "shard", F.explode(F.sequence(F.col("first_number"), F.col("first_number") + F.col("count") - 1)).alias("number")
     )
-    shift = F.xxhash64("source_no", F.floor(F.col("number") / F.col("blocks")), F.lit(seed))
-    block = F.pmod(F.pmod("number", "blocks") * F.col("stride") + F.pmod(shift, F.col("blocks")), F.col("blocks"))
-    drawn = numbers.join(F.broadcast(table.select("source_no", "blocks", "stride")), "source_no").select("shard", "source_no", "number", block.alias("block"))
+    drawn = stored(numbers.mapInArrow(choose, "shard long, source_no long, number long, block long"), "mix-slots")
 
     end, length = F.col("before") + F.col("size"), F.col("block_words")
     pieces = placed.where("size > 0").withColumn(
@@ -140,37 +141,46 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHAR
         "doc_id", "source_no", "block", F.greatest(F.lit(0), F.col("block") * length - F.col("before")).alias("begin"),
         (F.least(end, (F.col("block") + 1) * length) - F.col("before")).alias("end"),
     )
-    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    return Mix(placed.drop("block_words"), table.select("source", "source_no", "source_size", "target"), drawn, pieces.join(times, ["source_no", "block"]))
+    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times"), F.array_sort(F.collect_list("shard")).alias("shards"))
+    about = sources.select("source", "source_no", F.col("size").alias("source_size"), "target")
+    return Mix(placed.drop("block_words"), about, drawn, pieces.join(times, ["source_no", "block"]))
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """What a mix takes of each document of ``docs``.
 
-    Returns ``doc_id``, ``size`` in words, ``source_size`` and ``target`` of its source, and
-    ``taken``, the words in the mix with all repeats.  Ids are unique.
+    Returns ``doc_id``, ``size`` in words, ``source_size`` and ``target`` of its source,
+    ``taken``, the words in the mix with all repeats, and the ``shards`` of the mix that have some of them.  Ids are unique.
     """
-    mix = plan_mix(docs)
-    taken = mix.parts.groupBy("doc_id").agg(F.sum((F.col("end") - F.col("begin")) * F.col("times")).alias("taken"))
-    return mix.documents.join(F.broadcast(mix.sources.drop("source")), "source_no").join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    mix = plan_mix(docs, seed=seed)
+    taken = mix.parts.groupBy("doc_id").agg(
+        F.sum((F.col("end") - F.col("begin")) * F.col("times")).alias("taken"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("shards")))).alias("shards")
+    )
+    return mix.documents.join(mix.sources.drop("source"), "source_no").join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("shards", F.array().cast("array<long>")).alias("shards")
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, repeat: str | None = None) -> DataFrame:
     """``docs`` as a mix has them: a row for each time that it takes some of a document.
 
     The text of a row is what that pass takes of the document, whole where it takes all.
-    Other columns stay as they are.  Null and empty texts don't occur in a mix.
+    Other columns stay as they are.  Null and empty texts don't occur in a mix.  With ``repeat`` given, a column of
+    that name numbers the rows of each document from 0.
     """
     mix = plan_mix(docs)
-    passes = mix.parts.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).groupBy("doc_id", "_pass").agg(
-        F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("_spans"), F.sum(F.col("end") - F.col("begin")).alias("_words")
-    ).join(mix.documents.select("doc_id", F.col("size").alias("_size")), "doc_id")
+    passes = mix.parts.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("times").cast("int") - 1))).groupBy("doc_id", "pass").agg(
+        F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"), F.sum(F.col("end") - F.col("begin")).alias("words")
+    ).join(mix.documents.select("doc_id", "size"), "doc_id")
+    # Both sides as one column each, so that no names can clash.
+    taken = passes.select(F.col("doc_id").alias("id"), F.struct("pass", "spans", F.expr("words = size").alias("whole")).alias("taken"))
+    whole = docs.select(F.col("doc_id").alias("own_id"), F.struct(*docs.columns).alias("doc"))
+    both = whole.join(taken, F.col("own_id") == F.col("id"))
     # Words with the white space before them.
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    words = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     some = F.transform(F.array(words), lambda w: F.array_join(
-        F.flatten(F.transform("_spans", lambda s: F.slice(w, s["begin"].cast("int") + 1, (s["end"] - s["begin"]).cast("int")))), ""
+        F.flatten(F.transform("taken.spans", lambda s: F.slice(w, s["begin"].cast("int") + 1, (s["end"] - s["begin"]).cast("int")))), ""
     ))[0]
-    text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(some)
-    return docs.join(passes, "doc_id").select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
+    text = F.when(F.col("taken.whole"), F.col("doc.text")).otherwise(some)
+    number = [F.col("taken.pass").alias(repeat)] if repeat else []
+    return both.select(*[text.alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns], *number)

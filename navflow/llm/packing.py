@@ -107,7 +107,7 @@ class Plan:
         return np.stack([runs[:, 0], total - total[first], runs[:, 2], runs[:, 3]], axis=1) if len(runs) else runs
 
 
-def _pieces(vocabulary, end_id: int, capacity: int):
+def _pieces(vocabulary, end_id: int, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
@@ -121,11 +121,14 @@ def _pieces(vocabulary, end_id: int, capacity: int):
                 # The first piece takes what whole sequences leave over.
                 stop = size[doc] - (count[doc] - 1 - piece) * capacity
                 start = np.maximum(stop - capacity, 0)
-                checks = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip((begin[doc] + start).tolist(), (begin[doc] + stop).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(stop - start), pa.array(checks, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+                own = [ids[4 * a : 4 * b] for a, b in zip((begin[doc] + start).tolist(), (begin[doc] + stop).tolist())]
+                checks = [zlib.crc32(x) for x in own]
+                columns = [part.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(stop - start), pa.array(checks, pa.int64())]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                if with_ids:
+                    columns.append(pa.array(map(bytes, own), pa.binary()))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
 
@@ -164,17 +167,18 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.mapInArrow(_placed(places), f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
     """Packs the token ids of ``doc_id`` and ``text`` into as few sequences as it can.
 
     ``end_id`` follows every document.  Documents longer than ``capacity`` are cut into
     pieces of that length, the first of which may be shorter.  Returns for each piece
     ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset``.  Null texts count as empty.
+    ``ids_crc32``, ``sequence_id`` and ``offset``, and ``with_ids`` also ``ids``, the piece's token ids as little-endian
+    32-bit integers.  Null texts count as empty.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = docs.mapInArrow(_pieces(share_vocabulary(spark, vocabulary_path), end_id, capacity), schema)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    pieces = docs.mapInArrow(_pieces(share_vocabulary(spark, vocabulary_path), end_id, capacity, with_ids), schema)
     return pack_pieces(stored(pieces, "pieces"), capacity)

@@ -17,7 +17,7 @@ from navflow.llm.fingerprints import fingerprint_edits
 from navflow.llm.jaccard_join import keys_of, near_duplicate_classes
 from navflow.llm.language import fit_languages, identify_languages, sample_shares
 from navflow.llm.line_dedup import remove_repeated_lines
-from navflow.llm.mixing import mix_sources, mixed_documents, target_sizes
+from navflow.llm.mixing import mix_sources, mixed_documents, permuted, plan_mix, target_sizes
 from navflow.llm.packing import Plan, pack_documents
 from navflow.llm.token_files import Segment, pack, read_token_files, unpack, write_segment, write_token_files
 from navflow.llm.tokens import Encoder
@@ -357,10 +357,37 @@ def test_similar_sets_share_a_key(percent):
 # --- Mixing -----------------------------------------------------------------
 
 
-def test_targets_stop_at_three_times_the_size():
-    assert target_sizes([100, 100, 100], [1, 2, 3]) == [50, 100, 150]
-    assert target_sizes([10, 1000, 0], [3, 1, 2]) == [30, 980, 0]
-    assert target_sizes([], []) == [] and target_sizes([0], [1]) == [0]
+def test_targets_stop_at_three_times_the_size(spark):
+    def targets(sizes, weights):
+        rows = [(i, *r) for i, r in enumerate(zip(sizes, weights))]
+        return [r["target"] for r in target_sizes(spark.createDataFrame(rows, "i int, size long, weight int")).orderBy("i").collect()]
+
+    assert targets([100, 100, 100], [1, 2, 3]) == [50, 100, 150]
+    assert targets([10, 1000, 0], [3, 1, 2]) == [30, 980, 0]
+    assert targets([10, 30, 1000, 5], [3, 3, 1, 1]) == [30, 90, 910, 15]
+    assert targets([], []) == [] and targets([0], [1]) == [0]
+
+
+def test_permutations_meet_every_number_once():
+    for size in [1, 2, 3, 5, 64, 1000]:
+        orders = [permuted(np.arange(size), np.full(size, size), np.full(size, key)).tolist() for key in (1, 2)]
+        assert [sorted(o) for o in orders] == [list(range(size))] * 2
+        assert size < 64 or orders[0] != orders[1]
+
+
+def test_shards_draw_blocks_anew_with_each_seed(documents):
+    mixes = [plan_mix(documents, block_words=20, shard_blocks=500, seed=seed) for seed in (0, 0, 1)]
+    slots = [sorted(map(tuple, m.slots.select("shard", "source_no", "block").collect())) for m in mixes]
+    assert slots[0] == slots[1] != slots[2]
+    counts = [Counter(s[:2] for s in each) for each in slots]
+    assert counts[0] != counts[2] and len({shard for shard, _ in counts[0]}) > 3
+    # Each source gives all its blocks before it repeats any.
+    for _, numbers in mixes[0].slots.groupBy("source_no").agg(F.collect_list("block")).collect():
+        assert max(Counter(numbers).values()) - min(Counter(numbers).values()) <= 1
+    # The words of each document in the mix are those of its blocks, as often as they were drawn.
+    drawn = Counter((s, b) for _, s, b in slots[0])
+    for r in mixes[0].parts.collect():
+        assert r["times"] == drawn[r["source_no"], r["block"]] == len(r["shards"])
 
 
 @pytest.mark.parametrize("table", ["odd", "documents"])
