@@ -21,6 +21,9 @@ from navflow.operators.joins import bounded_broadcast
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# A document that lost more than this share of its lines was hardly anything but repeats.
+MOST_REPEATED = 0.8
+
 
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
@@ -39,9 +42,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that occurred before; those with nothing else go."""
+    """Documents without passages that occurred before; those that were mostly such passages go.
+
+    So of a near copy with a few edited lines these lines don't stay as a document of their own.
+    """
     cleaned = remove_repeated_lines(docs)
-    return _documents(cleaned.where("removed_lines = 0 or removed_lines < n_lines"))
+    return _documents(cleaned.where((F.col("removed_lines") == 0) | (F.col("removed_lines") <= MOST_REPEATED * F.col("n_lines"))))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,14 +56,33 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     return _documents(docs.join(bounded_broadcast(classes.where("doc_id != component_id").select("doc_id").distinct()), "doc_id", "left_anti"))
 
 
+def _ids(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """The smallest id of the documents, and how far their ids span."""
+    least, largest = spark.read.parquet(f"{data_dir}/documents.parquet").agg(F.min("doc_id"), F.max("doc_id")).first()
+    return (0, 1) if least is None else (least, largest - least + 1)
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as a mix by source weights takes them."""
-    return _documents(mixed_documents(docs))
+    """Documents as often as a mix by source weights takes them.
+
+    The first row of a document keeps its id.  Repeats get ids beyond those of all documents, one span
+    of ids further each, so that every row has its own.
+    """
+    _, span = _ids(spark, data_dir)
+    mixed = mixed_documents(docs, repeat="repeat")
+    return _documents(mixed.withColumn("doc_id", F.col("doc_id") + F.col("repeat") * F.lit(span)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The places of all documents' tokens in training sequences."""
-    return pack_documents(docs, vocabulary_path(), END_ID, SEQUENCE_TOKENS)
+    """All documents' tokens in training sequences.
+
+    Each row is a piece of a document with its ``ids``; the pieces of a ``sequence_id`` by ``offset`` are the
+    sequence.  ``doc_id`` is that of the original document and ``repeat`` tells which of its rows in the mix it is.
+    """
+    least, span = _ids(spark, data_dir)
+    packed = pack_documents(docs, vocabulary_path(), END_ID, SEQUENCE_TOKENS, with_ids=True)
+    repeat = F.floor((F.col("doc_id") - F.lit(least)) / F.lit(span)).cast("long")
+    return packed.withColumn("repeat", repeat).withColumn("doc_id", F.col("doc_id") - F.col("repeat") * F.lit(span))
 
 
 STAGES = [
