@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.config import ID_MAX_CHARS, TEXT_MAX_CHARS
@@ -56,6 +56,21 @@ def upsert_investors(feed: DataFrame, current: DataFrame | None = None) -> DataF
     return _newest(rows, "investor_id", ["name", "city"])
 
 
+def investor_versions(feed: DataFrame) -> DataFrame:
+    """Every version of each investor's name and city, with the time from which and until which it held.
+
+    A version starts at each valid row that differs from the valid row before it in ``seq`` order, so attributes that
+    return after a change make a new one.  ``valid_to`` is NULL for the newest.
+    """
+    in_order = Window.partitionBy("investor_id").orderBy("seq")
+    before = F.lag(F.struct("name", "city")).over(in_order)
+    rows = valid_investor_rows(feed).withColumn("same", before.eqNullSafe(F.struct("name", "city"))).where("not same")
+    return rows.select(
+        "investor_id", F.row_number().over(in_order).cast("long").alias("version"), "name", "city",
+        F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_order).alias("valid_to"),
+    )
+
+
 def upsert_portfolios(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """The portfolio table after applying ``feed``: portfolio_id, name, cumulative, seq."""
     rows = valid_portfolio_rows(feed).select("portfolio_id", "name", "cumulative", "seq")

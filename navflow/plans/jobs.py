@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from navflow.config import run_dir
 from navflow.functions import parse_strict_day
-from navflow.operators import audit, dimensions, live, messages, months, nav, performance, pricing, report, stats
+from navflow.operators import audit, dimensions, estimates, live, messages, months, nav, performance, pricing, repairs, report, stats
 from navflow.sources import feeds, nav_store, reports
 from navflow.sources.versioned import VersionedTable
 from navflow.sources.tables import read_table, table_path
@@ -89,6 +89,20 @@ def ticks_to_valuations(spark: SparkSession, data_dir: str, out_dir: str | None
     return _write_read(v, _out(spark, "valuations", out_dir))
 
 
+def estimated_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of every portfolio on every trading day, at carried prices where a stock has none."""
+    return estimates.estimated_valuations(_t(spark, data_dir, "ticks"), _t(spark, data_dir, "holdings"))
+
+
+def holdings_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct misspelled tickers in a new copy of the holdings; the days that frees for each investor concerned."""
+    root = _out(spark, "holdings_repair", out_dir)
+    holdings = _t(spark, data_dir, "holdings")
+    corrections = _write_read(repairs.ticker_corrections(holdings, _t(spark, data_dir, "listings")), f"{root}/corrections")
+    corrected = _write_read(repairs.corrected_holdings(holdings, corrections), f"{root}/holdings")
+    return repairs.freed_days(_t(spark, data_dir, "ticks"), holdings, corrected, corrections)
+
+
 def outdated_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live valuations that later ticks left outdated, with the figures to republish."""
     ticks, holdings = _t(spark, data_dir, "ticks"), _t(spark, data_dir, "holdings")
@@ -397,6 +411,12 @@ def dimension_upsert_investors(spark: SparkSession, data_dir: str, out_dir: str
     return store.write(dimensions.upsert_investors(_t(spark, data_dir, "investor_updates"), store.read()))
 
 
+def investor_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each investor's name and city with the time it held; stored."""
+    versions = dimensions.investor_versions(_t(spark, data_dir, "investor_updates"))
+    return VersionedTable(spark, _out(spark, "investor_history", out_dir)).write(versions)
+
+
 def dimension_upsert_portfolios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Portfolio dimension from its change feed; newest valid row wins; stored."""
     store = VersionedTable(spark, _out(spark, "portfolios", out_dir))
