@@ -62,7 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
         # A local session has one machine, so its own scratch folder is
         # shared by the driver and every executor thread.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="navflow-"))

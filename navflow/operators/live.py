@@ -13,8 +13,6 @@ last valuation is looked up, and the latest of these is the tick that fires.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,7 +29,6 @@ GROUP_ROWS = 20_000
 
 EMISSIONS = "investor_id string, portfolio_id string, as_of date, value decimal(18,2), emit_seq long"
 QUOTES = "seq long, ticker string, as_of date, price decimal(12,2)"
-FIRED = "investor_id string, as_of date, seq long"
 
 _FIRED_SCHEMA = "investor_id string, portfolio_id string, day int, cents long, emit_seq long"
 _LARGEST = 10**18  # in cents, the end of what money columns hold

@@ -108,8 +108,7 @@ class DailyClosing:
     def finish(self) -> None:
         """The feed has ended: close all days that are still open."""
         self.feed.finish()
-        steps = self.tables._read(f"{self.tables.root}/open", f"{QUOTES}, step long")
-        last = steps.agg(F.max("step")).first()[0] if steps is not None else None
+        last = self.tables.last_step("closed")
         if last is not None:
             # Written beside the steps, so that ending the feed again gives the same.
             self._value(self.tables.latest("open", QUOTES, last + 1), last + 1)

@@ -52,6 +52,11 @@ class StepTables:
             return self.spark.createDataFrame([], schema)
         return (rows if before is None else rows.where(F.col("step") < before)).drop("step")
 
+    def last_step(self, name: str) -> int | None:
+        """The last step that wrote to a table."""
+        rows = self._read(f"{self.root}/{name}", "step long")
+        return None if rows is None else rows.agg(F.max("step")).first()[0]
+
     def latest(self, name: str, schema: str, before: int) -> DataFrame:
         """The rows of the last step before ``before``, for tables that every step writes anew."""
         # The end of a feed is an odd step between two batches (see OrderedFeed).
@@ -85,8 +90,7 @@ class OrderedFeed:
 
     def finish(self) -> None:
         """The feed has ended: pass on the ticks that still wait."""
-        steps = self.tables._read(f"{self.tables.root}/frontier", f"{self._FRONTIER}, step long")
-        last = steps.agg(F.max("step")).first()[0] if steps is not None else None
+        last = self.tables.last_step("frontier")
         if last is not None and last % 2 == 0:
             self._pass_on(None, last + 1, ended=True)
 
