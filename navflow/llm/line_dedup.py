@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navflow.llm.common import stored
+from navflow.llm.common import free_name, stored
 
 WINDOW = 3
 
@@ -30,7 +30,7 @@ def _lines(text: str) -> Column:
 
 
 def _windows(lines: Column) -> Column:
-    """128-bit hashes of all windows, each with its position."""
+    """96-bit hashes of all windows, each with its position."""
     hashes = F.transform(lines, lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))))
 
     def window(h: Column) -> Column:
@@ -56,6 +56,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Of documents with fewer than three lines only whole copies go.  Null or blank texts
     and rows without an id stay as they are.  Rows that share an id count as one document.
     """
+    covered_, result_ = free_name(docs, "_covered"), free_name(docs, "_result")
     windows = docs.where("doc_id is not null and text is not null").select(
         "doc_id", F.explode(_windows(_lines("text"))).alias("w")
     ).select("w.h", "w.g", "doc_id", "w.pos")
@@ -73,10 +74,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.when(own, F.col("first_pos") + WINDOW).otherwise(F.col("pos")).alias("begin"),
         (F.col("pos") + WINDOW - 1).alias("end"),
-    ).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("_covered"))
+    ).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias(covered_))
 
     def without(lines: Column) -> Column:
-        gone = F.array_distinct(F.flatten(F.transform("_covered", lambda c: F.sequence(c["begin"], c["end"]))))
+        gone = F.array_distinct(F.flatten(F.transform(covered_, lambda c: F.sequence(c["begin"], c["end"]))))
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         return F.struct(
             F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n").alias("text"),
@@ -89,9 +90,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     more = [c for c in docs.columns if c not in ("n_lines", "removed_lines")]
     result = docs.select(*more).join(covered, "doc_id", "left").withColumn(
-        "_result", F.when(F.col("_covered").isNull() | F.col("text").isNull(), untouched).otherwise(_let(_lines("text"), without))
+        result_, F.when(F.col(covered_).isNull() | F.col("text").isNull(), untouched).otherwise(_let(_lines("text"), without))
     )
     return result.select(
-        *[F.col("_result.text").alias("text") if c == "text" else F.col(c) for c in more],
-        "_result.n_lines", "_result.removed_lines",
+        *[F.col(result_)["text"].alias("text") if c == "text" else F.col(c) for c in more],
+        F.col(result_)["n_lines"].alias("n_lines"), F.col(result_)["removed_lines"].alias("removed_lines"),
     )

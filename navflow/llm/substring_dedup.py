@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navflow.llm.common import GAP, WORD
+from navflow.llm.common import GAP, WORD, free_name
 from navflow.llm.words import mixed, text_chunks, word_hashes
 from navflow.runtime import ship_package
 
@@ -162,19 +162,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     documents without such a passage, null texts and rows without an id stay as they are.  Adds ``n_words``,
     counted before, and ``n_removed``.  Rows that share an id count as one document: passages found in any are cut from all.
     """
-    cuts = repeated_passages(docs, window).select(F.col("doc_id").alias("_cut_id"), F.col("passages").alias("_cut_passages"))
+    cut_id, cut = free_name(docs, "_cut_id"), free_name(docs, "_cut")
+    cuts = repeated_passages(docs, window).select(F.col("doc_id").alias(cut_id), F.col("passages").alias(cut))
     words = F.regexp_extract_all("text", F.lit(f"(?:{GAP})?{WORD}"), F.lit(0))
 
     def kept(word: Column) -> Column:
         # The words between one passage and the next, from the start to the end of the text.
-        after = F.concat(F.array(F.lit(0)), F.transform("_cut_passages", lambda p: p["end"]))
-        until = F.concat(F.transform("_cut_passages", lambda p: p["begin"]), F.array(F.size(word)))
+        after = F.concat(F.array(F.lit(0)), F.transform(cut, lambda p: p["end"]))
+        until = F.concat(F.transform(cut, lambda p: p["begin"]), F.array(F.size(word)))
         return F.array_join(F.flatten(F.zip_with(after, until, lambda a, b: F.slice(word, a + 1, F.greatest(b - a, F.lit(0))))), "")
 
-    text = F.when(F.col("_cut_id").isNull(), F.col("text")).otherwise(F.transform(F.array(words), kept)[0])
-    removed = F.aggregate("_cut_passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["begin"])
+    text = F.when(F.col(cut_id).isNull(), F.col("text")).otherwise(F.transform(F.array(words), kept)[0])
+    removed = F.aggregate(cut, F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["begin"])
     more = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    return docs.select(*more).join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").select(
+    return docs.select(*more).join(cuts, F.col("doc_id") == F.col(cut_id), "left").select(
         *[text.alias("text") if c == "text" else F.col(c) for c in more],
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"), F.coalesce(removed, F.lit(0)).alias("n_removed"),
     )

@@ -96,6 +96,13 @@ def test_whole_copies_of_short_documents_go(spark):
     assert [r["text"] for r in sorted(found)] == ["one line", "", "two\nlines", "", "two", " ", " "]
 
 
+def test_names_inside_the_operator_may_be_taken(spark):
+    text = "one\ntwo\nthree"
+    docs = spark.createDataFrame([(1, text, "a", "b"), (2, text + "\nfour", "c", "d")], "doc_id long, text string, _covered string, _result string")
+    found = {tuple(r)[:4] for r in remove_repeated_lines(docs).collect()}
+    assert found == {(1, text, "a", "b"), (2, "four", "c", "d")}
+
+
 # --- Vectors ----------------------------------------------------------------
 
 

@@ -47,9 +47,9 @@ def test_made_up_repeats_in_small_portions(spark, monkeypatch):
     texts += [None, "", "  ", texts[3], texts[3] + "tail", "x " * 500, "x " * 700, "naïve " * 9]
     docs = [((i * 37) % 97 * 10 ** (i % 2 * 16) - 50, t) for i, t in enumerate(texts)]
     monkeypatch.setattr(substring_dedup, "PORTION_WINDOWS", 50)
-    frame = spark.createDataFrame([(*d, 1, "p") for d in docs], "doc_id long, text string, n_removed int, passages string").repartition(3)
+    frame = spark.createDataFrame([(*d, 1, "p") for d in docs], "doc_id long, text string, n_removed int, _CUT string").repartition(3)
     got = remove_repeated_passages(frame, window=6)
-    assert got.columns == ["doc_id", "text", "passages", "n_words", "n_removed"]
+    assert got.columns == ["doc_id", "text", "_CUT", "n_words", "n_removed"]
     expected = kept_words(docs, 6)
     whole = dict(docs)
     rows = got.collect()
