@@ -17,7 +17,7 @@ key spreads even a very large investor over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.config import MONEY, shared_dir
@@ -87,14 +87,16 @@ def position_values(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Gated portfolio values from a price table ``(as_of, ticker, price)``.
+def complete_portfolio_days(prices: DataFrame, holdings: DataFrame, *more: Column) -> DataFrame:
+    """The exact ``value`` of each portfolio on its investor's complete days, from a price table ``(as_of, ticker, price)``.
 
     An investor-day is complete when every holding row of the investor is
     priced, which is the same as every ticker of the investor's required set
     being priced, because holdings repeat no ``(investor, portfolio, ticker)``.
     A ticker missing from one portfolio therefore blocks the investor's
     other portfolios too.
+
+    ``more`` are further named aggregates over a portfolio's ``ticker``, ``quantity`` and ``price`` on the day.
     """
     inv_rows = holdings.groupBy("investor_id").agg(F.count(F.lit(1)).alias("n_inv_rows"))
     h = holdings.join(inv_rows, "investor_id")
@@ -102,14 +104,18 @@ def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame) -> DataF
     pos = pos.repartition("investor_id", "as_of")
     per_port = pos.groupBy(*K, "as_of").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("value"),
+        *more,
         F.count(F.lit(1)).alias("n_priced"),
         F.max("n_inv_rows").alias("n_inv_rows"),
     )
     inv_day = Window.partitionBy("investor_id", "as_of")
     gated = per_port.withColumn("n_inv_priced", F.sum("n_priced").over(inv_day))
-    return gated.filter(F.col("n_inv_priced") == F.col("n_inv_rows")).select(
-        *K, "as_of", F.col("value").try_cast(MONEY).alias("value")
-    )
+    return gated.filter(F.col("n_inv_priced") == F.col("n_inv_rows")).drop("n_inv_priced", "n_inv_rows", "n_priced")
+
+
+def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Gated portfolio values as money from a price table ``(as_of, ticker, price)``."""
+    return complete_portfolio_days(prices, holdings).select(*K, "as_of", F.col("value").try_cast(MONEY).alias("value"))
 
 
 def portfolio_value(ticks: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from navflow.config import run_dir
 from navflow.functions import parse_strict_day
-from navflow.operators import audit, dimensions, estimates, live, messages, months, nav, performance, pricing, repairs, report, stats
+from navflow.operators import (
+    audit, dimensions, estimates, live, market, messages, months, nav, performance, pricing, repairs, report, risk, stats,
+)
 from navflow.sources import feeds, nav_store, reports
 from navflow.sources.versioned import VersionedTable
 from navflow.sources.tables import read_table, table_path
@@ -125,6 +127,20 @@ def investor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.investor_statements(_stored_prices(spark, data_dir, "investor_statements"), _t(spark, data_dir, "holdings"), investors)
 
 
+def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every portfolio's return against an index of all listed stocks, and how it follows that index."""
+    # The index needs the prices of stocks nobody holds too; they are stored because they are used more than once.
+    ticks = _t(spark, data_dir, "ticks").select("seq", "ticker", "as_of", "price")
+    prices = _write_read(pricing.latest_price(pricing.trading_day_ticks(ticks)), run_dir(spark, "market_comparison"))
+    return market.market_comparison(prices, _t(spark, data_dir, "holdings"), _t(spark, data_dir, "listings"))
+
+
+def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each portfolio could lose in a day: 95% value at risk and expected shortfall."""
+    holdings = _t(spark, data_dir, "holdings")
+    return risk.portfolio_risk(pricing.held_prices(_t(spark, data_dir, "ticks"), holdings), holdings)
+
+
 def _nav_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     v = pricing.daily_valuations(_t(spark, data_dir, "ticks"), _t(spark, data_dir, "holdings"))
     return nav.nav_rows_from_valuations(v, _t(spark, data_dir, "shares"))
