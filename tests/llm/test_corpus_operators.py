@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import re
@@ -450,6 +451,35 @@ def test_archives_round_trip_with_records_in_payloads(spark, scratch_dir):
         assert (r["payload_length"], r["payload_digest"]) == (len(payload), "sha256:" + hashlib.sha256(payload).hexdigest())
 
 
+def test_every_record_is_a_gzip_member_and_split_plain_archives_are_read_whole(spark, scratch_dir):
+    # Payloads made up for the test, some of which hold the line that begins a record.
+    rows = [(i, f"http://example.com/{i}", f"{i} " * (i * 7 % 400) + f"{MAGIC}Content-Length: 3\r\n\r\n" * (i % 5 == 0)) for i in range(300)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch_dir}/warc")
+    [name] = glob.glob(f"{scratch_dir}/warc/*.warc.gz")
+    with open(name, "rb") as f:
+        rest, members = f.read(), []
+    while rest:
+        member = zlib.decompressobj(31)
+        members.append(member.decompress(rest))
+        rest = member.unused_data
+    assert len(members) == 300
+    assert all(m.startswith(MAGIC.encode()) and m.endswith(b"\r\n\r\n") for m in members)
+    os.makedirs(f"{scratch_dir}/plain")
+    with open(f"{scratch_dir}/plain/all.warc", "wb") as f:
+        f.write(b"".join(members))
+    settings = {"spark.sql.files.maxPartitionBytes": "3001", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert spark.read.text(f"{scratch_dir}/plain").rdd.getNumPartitions() > 50
+        found = {r["record_id"]: bytes(r["payload"]).decode() for r in read_archives(spark, f"{scratch_dir}/plain").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {f"<urn:page:{i}>": html for i, _, html in rows}
+
+
 def test_only_the_chain_from_the_start_is_reached():
     random = np.random.default_rng(5)
     for n in [1, 2, 3, 50, 257]:
