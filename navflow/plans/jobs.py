@@ -20,6 +20,7 @@ from navflow.operators import (
 from navflow.sources import feeds, nav_store, reports
 from navflow.sources.versioned import VersionedTable
 from navflow.sources.tables import read_table, table_path
+from navflow.streaming import closing
 
 # ------------------------------------------------------------------ helpers
 
@@ -141,6 +142,11 @@ def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.portfolio_risk(pricing.held_prices(_t(spark, data_dir, "ticks"), holdings), holdings)
 
 
+def performance_by_investor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, volatility and deepest drawdown of every investor over all its portfolios, month by month."""
+    return performance.investor_performance(investor_statements(spark, data_dir))
+
+
 def _nav_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     v = pricing.daily_valuations(_t(spark, data_dir, "ticks"), _t(spark, data_dir, "holdings"))
     return nav.nav_rows_from_valuations(v, _t(spark, data_dir, "shares"))
@@ -211,6 +217,11 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_ticks(_t(spark, data_dir, "ticks"))
 
 
+def dropped_ticks(spark: SparkSession, data_dir: str, lateness: int = closing.DEFAULT_LATENESS_DAYS) -> DataFrame:
+    """Ticks that came after their day had closed for every exchange, and the lateness that would have kept them."""
+    return closing.dropped_ticks(_t(spark, data_dir, "ticks"), _t(spark, data_dir, "listings"), lateness)
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seqs delivered more than once per feed, with copy counts."""
     return audit.redelivered({

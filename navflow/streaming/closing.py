@@ -54,6 +54,27 @@ def closing_seqs(progress: DataFrame, exchanges: DataFrame, since: DataFrame, la
     )
 
 
+def dropped_ticks(ticks: DataFrame, exchanges: DataFrame, lateness: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+    """The ticks of a whole feed that ``DailyClosing`` drops, each once, to choose the lateness by.
+
+    ``closing_seq`` is the tick that had closed the day, ``lateness_needed`` the fewest days of lateness with which
+    the tick would still have counted.
+    """
+    ticks = ticks.where(is_trading_day("as_of")).select(*[c.split()[0] for c in TICK_COLUMNS.split(", ")])
+    progress = ticks.groupBy("exchange", "as_of").agg(F.min("seq").alias("seq"))
+    waited_for = exchanges.select("exchange").where("exchange is not null").distinct()
+    # When all exchanges were past each day; some days more of lateness are the same as a day so much later.
+    past = closing_seqs(progress, waited_for, progress.agg(F.min("as_of").alias("from_day")), 0)
+    closed = past.select(F.date_sub("as_of", lateness).alias("as_of"), "closing_seq")
+    late = ticks.join(F.broadcast(closed), "as_of").where("seq > closing_seq").distinct()
+    # One row for each tick that took the slowest exchange further, so no more than days.
+    until = F.lead("closing_seq").over(Window.orderBy("closing_seq"))
+    steps = past.groupBy("closing_seq").agg(F.max("as_of").alias("past_day")).select("past_day", F.col("closing_seq").alias("since"), until.alias("until"))
+    during = (F.col("seq") > F.col("since")) & (F.col("until").isNull() | (F.col("seq") <= F.col("until")))
+    needed = (F.datediff("past_day", "as_of") + 1).alias("lateness_needed")
+    return late.join(F.broadcast(steps), during).select(*ticks.columns, "closing_seq", needed)
+
+
 class DailyClosing:
     """Values the portfolios of ``holdings`` on each day of an ordered feed as it closes.
 

@@ -13,7 +13,7 @@ from closing_model import closed_day_prices, valuations
 from conftest import data_root
 from navflow.plans import jobs, stream_jobs
 from navflow.sources.tables import SCHEMAS, read_table
-from navflow.streaming.closing import DailyClosing
+from navflow.streaming.closing import DailyClosing, dropped_ticks
 from navflow.streaming.ordered import OrderedFeed
 from navflow.streaming.valuation import LiveValuation
 from tables import D, tick, write_tables
@@ -71,6 +71,20 @@ def test_days_close_once_every_exchange_is_past_them(spark, scratch_dir, size):
     assert dropped and sorted(r["seq"] for r in service.dropped().collect()) == sorted(dropped)
 
 
+def test_dropped_ticks_are_found_in_a_whole_feed_with_the_lateness_they_need(spark):
+    rows = made_up_feed(2)
+    ticks = spark.createDataFrame(rows, SCHEMAS["ticks"])
+    exchanges = spark.createDataFrame([("E1",), ("E2",), ("E3",), (None,)], "exchange string")
+
+    def dropped(lateness: int) -> set[int]:
+        return set(closed_day_prices(dicts(rows, "ticks"), {"E1", "E2", "E3"}, lateness)[1])
+
+    found = {r["seq"]: r["lateness_needed"] for r in dropped_ticks(ticks, exchanges, 3).collect()}
+    assert found and found.keys() == dropped(3)
+    for lateness in range(3, max(found.values()) + 1):
+        assert {seq for seq, needed in found.items() if needed > lateness} == dropped(lateness)
+
+
 def test_a_lower_seq_in_a_later_batch_counts_within_the_lag(spark, scratch_dir):
     passed: dict[int, list[int]] = {}
     feed = OrderedFeed(spark, scratch_dir, lambda ticks, step: passed.update({step: sorted(r["seq"] for r in ticks.collect())}), lag=10)

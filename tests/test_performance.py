@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from navflow.operators.performance import portfolio_performance
+from navflow.operators.performance import investor_performance, portfolio_performance
 from navflow.sources.tables import SCHEMAS
 from tables import D
 
@@ -34,3 +34,17 @@ def test_percentages_of_nothing_are_null(spark):
     found = measured(spark, [(D(2024, 4, 2), "0"), (D(2025, 4, 3), "5")])
     assert found["total_return_pct"] is None and found["stddev_return_pct"] is None and found["peak_day"] is None
     assert found["max_drawdown_pct"] == 0.0 and found["yearly"] == [{"year": 2024, "return_pct": None}, {"year": 2025, "return_pct": None}]
+
+
+def test_statements_measure_all_portfolios_together(spark):
+    rows = [("A", D(2023, 11, 30), Decimal("100")), ("A", D(2023, 12, 29), Decimal("80")), ("A", D(2024, 1, 31), Decimal("120")), ("B", D(2024, 1, 31), Decimal("7"))]
+    statements = spark.createDataFrame(rows, "investor_id string, statement_day date, value decimal(18,2)")
+    found = {r["investor_id"]: r.asDict(recursive=True) for r in investor_performance(statements).collect()}
+    assert found["A"]["stddev_return_pct"] == pytest.approx(49.497, abs=1e-3)  # of -20 and 50
+    del found["A"]["stddev_return_pct"]
+    assert found == {
+        "A": {"investor_id": "A", "total_return_pct": 20.0, "max_drawdown_pct": 20.0, "peak_day": D(2023, 11, 30), "trough_day": D(2023, 12, 29),
+              "yearly": [{"year": 2023, "return_pct": -20.0}, {"year": 2024, "return_pct": 50.0}]},
+        "B": {"investor_id": "B", "total_return_pct": 0.0, "stddev_return_pct": None, "max_drawdown_pct": 0.0, "peak_day": None, "trough_day": None,
+              "yearly": [{"year": 2024, "return_pct": 0.0}]},
+    }
