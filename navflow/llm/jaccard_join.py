@@ -47,6 +47,10 @@ BLOCK_SHINGLES = 4_000_000
 # Shingles that are counted together.
 RANGE_SHINGLES = 1_000_000
 
+# Keys that one task compares at a time, about, and keys that are dealt to these ranges together.
+RANGE_KEYS = 2_000_000
+PORTION_KEYS = 1_000_000
+
 _U = np.uint64
 
 
@@ -160,13 +164,92 @@ def _sets_and_keys(words_per_shingle: int, percent: int, table):
                     digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
                     keys.append(keys_of(hashes, rarity, percent).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "keys"],
+                    [ids.slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                     pa.array([0 if k is None else len(k) for k in keys], pa.int32()), pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "n_keys", "keys"],
                 )
 
     return run
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers from 0 on in the fewest bytes that hold them all: first the lowest byte of each, then the next ones.
+
+    Of sorted values the highest bytes hardly change, so they compress to next to nothing.
+    """
+    width = max(1, -(-int(values.max()).bit_length() // 8))
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` integers of ``_packed``."""
+    values = np.zeros((n, 8), np.uint8)
+    values[:, : len(data) // n] = np.frombuffer(data, np.uint8).reshape(-1, n).T
+    return values.view("<u8").ravel()
+
+
+_DEALT = pa.schema([("range", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("least", pa.int64()), ("docs", pa.binary())])
+
+
+def _deal(ranges: int):
+    """Deals the keys of documents to ranges, a row for each range and portion of the input.
+
+    Of a key its range and 40 more bits are kept.  Keys that only differ in others count as shared: that costs
+    a comparison, never a link.
+    """
+
+    def dealt(portion: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, docs = map(np.concatenate, zip(*portion))
+        place = ((keys % _U(ranges)) << _U(40)) | (keys >> _U(24))
+        order = np.argsort(place)
+        place, docs = place[order], docs[order]
+        number = (place >> _U(40)).astype(np.int64)
+        cuts = np.r_[0, np.flatnonzero(np.diff(number)) + 1, len(number)]
+        rows = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            least = int(docs[a:b].min())
+            above = docs[a:b].view(np.uint64) - _U(least % 2**64)  # ids may lie further apart than 2**63
+            rows.append((int(number[a]), b - a, _packed(place[a:b] & _U(2**40 - 1)), least, _packed(above)))
+        for at in range(0, len(rows), 256):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows[at : at + 256]), _DEALT)], schema=_DEALT)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, size = [], 0
+        for batch in batches:
+            lists = batch.column(1)
+            keys = lists.flatten().to_numpy().view(np.uint64)
+            if len(keys):
+                portion.append((keys, np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())))
+                size += len(keys)
+            if size >= PORTION_KEYS:
+                yield from dealt(portion)
+                portion, size = [], 0
+        if portion:
+            yield from dealt(portion)
+
+    return run
+
+
+def _sharing(entries: pa.Table) -> pa.Table:
+    """Each document that shares a key of one range with a smaller one, and the smallest that has the key."""
+    keys, docs = [], []
+    for n, k, least, d in zip(*(entries.column(c).to_pylist() for c in ("n", "keys", "least", "docs"))):
+        keys.append(_unpacked(k, n))
+        docs.append((_unpacked(d, n) + _U(least % 2**64)).view(np.int64))
+    keys, docs = np.concatenate(keys), np.concatenate(docs)
+    order = np.argsort(keys)
+    keys, docs = keys[order], docs[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    first = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.r_[starts, len(keys)]))
+    later = docs != first
+    first, docs = first[later], docs[later]
+    order = np.lexsort((docs, first))
+    first, docs = first[order], docs[order]
+    new = np.ones(len(docs), bool)
+    new[1:] = (first[1:] != first[:-1]) | (docs[1:] != docs[:-1])
+    return pa.table({"a": first[new], "b": docs[new]})
+
+
 def _shingle_sets(words_per_shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,19 +345,19 @@ def near_duplicate_classes(docs: DataFrame, words_per_shingle: int = 5, percent:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = spark.sparkContext.broadcast(common_words(texts.select("text")))
     sets = stored(
-        texts.mapInArrow(_sets_and_keys(words_per_shingle, percent, table), "doc_id long, n_shingles long, digest binary, keys array<long>"),
+        texts.mapInArrow(_sets_and_keys(words_per_shingle, percent, table), "doc_id long, n_shingles long, digest binary, n_keys int, keys array<long>"),
         "shingle-sets",
     )
     # Texts with the same set: the smallest id stands for all of them.
-    equal = stored(
-        sets.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")),
-        "equal-sets",
-    )
-    entries = equal.select("first_id", F.explode("keys").alias("key"))
-    shared = stored(
-        entries.groupBy("key").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a < b").select("key", "a"), "shared-keys"
-    )
-    candidates = stored(connected_components(entries.join(shared, "key").select("a", F.col("first_id").alias("b"))), "candidates")
+    known = sets.where("doc_id is not null and digest is not null")
+    equal = stored(known.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "equal-sets")
+    # Keys are most of what is shuffled here, so they go once, packed.  Copies have the same keys, so the
+    # smallest document with a key always stands for its set; other copies needn't be compared.
+    ranges = max(32, (known.agg(F.sum("n_keys")).first()[0] or 0) // RANGE_KEYS)
+    dealt = known.select("doc_id", "keys").mapInArrow(_deal(ranges), "range int, n int, keys binary, least long, docs binary")
+    sharing = dealt.groupBy("range").applyInArrow(_sharing, "a long, b long")
+    sharing = sharing.join(equal.select(F.col("first_id").alias("b")), "b", "left_semi")
+    candidates = stored(connected_components(sharing), "candidates")
 
     # Groups too large for one task are cut into blocks, and every two blocks meet.
     sizes = candidates.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(

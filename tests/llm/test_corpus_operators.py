@@ -10,12 +10,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from navflow.llm import jobs
 from navflow.llm.fingerprints import fingerprint_edits
-from navflow.llm.jaccard_join import keys_of, near_duplicate_classes
+from navflow.llm.jaccard_join import _deal, _sharing, keys_of, near_duplicate_classes
 from navflow.llm.language import fit_languages, identify_languages, sample_shares
 from navflow.llm.line_dedup import remove_repeated_lines
 from navflow.llm.mixing import mix_sources, mixed_documents, permuted, plan_mix, target_sizes
@@ -365,6 +367,25 @@ def test_similar_sets_share_a_key(percent):
 # --- Mixing -----------------------------------------------------------------
 
 
+def test_documents_that_share_keys_are_found_from_few_bytes(monkeypatch):
+    monkeypatch.setattr("navflow.llm.jaccard_join.PORTION_KEYS", 30_000)
+    rng = np.random.default_rng(5)
+    common = rng.integers(-(2**63), 2**63, 2000)
+    ids = [int(i) for i in rng.permutation(600) - 300] + [-(2**63), 2**63 - 1]
+    keys = [np.r_[rng.integers(-(2**63), 2**63, 150), rng.choice(common, 2)] for _ in ids]
+    batches = [pa.record_batch({"doc_id": ids[a : a + 50], "keys": [k.tolist() for k in keys[a : a + 50]]}) for a in range(0, len(ids), 50)]
+    dealt = pa.Table.from_batches(_deal(7)(iter(batches)))
+    # A key and its document take no more than 8 bytes, except where ids lie far apart.
+    near = pa.Table.from_batches(_deal(7)(iter(batches[:-1])))
+    assert near.select(["keys", "docs"]).nbytes <= 8 * sum(map(len, keys[:600]))
+    found = {pair for k in range(7) for pair in map(tuple, map(dict.values, _sharing(dealt.filter(pc.equal(dealt["range"], k))).to_pylist()))}
+    holders = defaultdict(set)
+    for i, own in zip(ids, keys):
+        for key in own.tolist():
+            holders[key].add(i)
+    assert found == {(min(h), i) for h in holders.values() for i in h if i != min(h)}
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     def targets(sizes, weights):
         rows = [(i, *r) for i, r in enumerate(zip(sizes, weights))]
