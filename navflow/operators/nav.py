@@ -80,12 +80,13 @@ def nav_measures_from_valuations(valuations: DataFrame, shares: DataFrame) -> Da
     ``daily_change_pct``, the changes of the whole portfolio.
     """
     v = shares_lookup(valuations, shares)
-    v = (
-        v.withColumn("nav_per_share", money_div_half_up(F.col("value"), F.col("shares")))
-        .withColumn("daily_change", F.col("change"))
-        .withColumn("daily_change_pct", F.col("change_pct"))
-        .withColumn("daily_change_per_share", money_div_half_up(F.col("change"), F.col("shares")))
-    )
+    # As rows of a generator they're computed once, not again for each use in ``fits``.
+    v = v.select("*", F.inline(F.array(F.struct(
+        money_div_half_up(F.col("value"), F.col("shares")).alias("nav_per_share"),
+        F.col("change").alias("daily_change"),
+        F.col("change_pct").alias("daily_change_pct"),
+        money_div_half_up(F.col("change"), F.col("shares")).alias("daily_change_per_share"),
+    ))))
     # None of these is NULL for a valued day unless its computation left the
     # representable range, so NULL counts as not fitting.
     fits = F.lit(True)

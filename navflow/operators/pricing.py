@@ -3,15 +3,15 @@
 The batch plan is::
 
     ticks -> trading days -> held tickers -> latest price per (as_of, ticker)
-          -> salted join to holdings -> positions
-          -> shuffle by (investor_id, as_of): portfolio sums + completeness gate
+          -> one row per ticker and month -> salted join to holdings
+          -> shuffle by (investor_id, month): positions, portfolio sums + completeness gate
           -> shuffle by (investor_id, portfolio_id): change against the
              previous valued day
 
 The latest-price aggregate is combined map-side, so a heavily quoted ticker
 collapses to one row per day and task before it is shuffled.  The position
 join splits tickers that many portfolios hold (see ``salted_join``).  Sums and
-the gate share one shuffle keyed by ``(investor_id, as_of)``: the day in the
+the gate share one shuffle keyed by investor and month: the month in the
 key spreads even a very large investor over many tasks.
 """
 
@@ -87,6 +87,21 @@ def position_values(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
+def priced_holdings(holdings: DataFrame, prices: DataFrame, by: list[str]) -> DataFrame:
+    """``holdings`` on each day their ticker has a price, with the other columns of ``prices``; dealt to tasks by ``by`` and ``month``.
+
+    A ticker's prices of a month are joined and shuffled as one row, so that the rows of single days, by far the
+    most, are only made where they are used.  Group by ``by``, ``month`` and more to use them without another shuffle.
+    """
+    each = [c for c in prices.columns if c != "ticker"]
+    months = prices.groupBy("ticker", F.trunc("as_of", "month").alias("as_of")).agg(F.collect_list(F.struct(*each)).alias("_days"))
+    months = months.select("ticker", "as_of", *[F.col(f"_days.{c}").alias(f"_{c}") for c in each])
+    joined = salted_join(holdings, months, ["ticker"], spread_by=K).repartition(*by, "as_of")
+    days = F.arrays_zip(*[F.col(f"_{c}") for c in each])
+    joined = joined.select(*holdings.columns, F.col("as_of").alias("month"), F.explode(days).alias("_day"))
+    return joined.select(*holdings.columns, "month", *[F.col(f"_day._{c}").alias(c) for c in each])
+
+
 def complete_portfolio_days(prices: DataFrame, holdings: DataFrame, *more: Column) -> DataFrame:
     """The exact ``value`` of each portfolio on its investor's complete days, from a price table ``(as_of, ticker, price)``.
 
@@ -100,17 +115,16 @@ def complete_portfolio_days(prices: DataFrame, holdings: DataFrame, *more: Colum
     """
     inv_rows = holdings.groupBy("investor_id").agg(F.count(F.lit(1)).alias("n_inv_rows"))
     h = holdings.join(inv_rows, "investor_id")
-    pos = salted_join(h, prices.select("as_of", "ticker", "price"), ["ticker"], spread_by=K)
-    pos = pos.repartition("investor_id", "as_of")
-    per_port = pos.groupBy(*K, "as_of").agg(
+    pos = priced_holdings(h, prices.select("as_of", "ticker", "price"), ["investor_id"])
+    per_port = pos.groupBy(*K, "month", "as_of").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("value"),
         *more,
         F.count(F.lit(1)).alias("n_priced"),
         F.max("n_inv_rows").alias("n_inv_rows"),
     )
-    inv_day = Window.partitionBy("investor_id", "as_of")
+    inv_day = Window.partitionBy("investor_id", "month", "as_of")
     gated = per_port.withColumn("n_inv_priced", F.sum("n_priced").over(inv_day))
-    return gated.filter(F.col("n_inv_priced") == F.col("n_inv_rows")).drop("n_inv_priced", "n_inv_rows", "n_priced")
+    return gated.filter(F.col("n_inv_priced") == F.col("n_inv_rows")).drop("month", "n_inv_priced", "n_inv_rows", "n_priced")
 
 
 def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -139,7 +153,8 @@ def add_daily_change(values: DataFrame, order: str = "as_of", keys: list[str] =
     v = v.withColumn("change", change.try_cast(MONEY))
     pct = percent_half_up(F.col("change"), F.col("_prev"))
     v = v.withColumn("change_pct", F.when(positive, pct).otherwise(F.lit(0)).try_cast(MONEY))
-    return v.drop("_prev")
+    # As rows of a generator they're computed once; later filters would repeat plain expressions wherever they use them.
+    return v.select(*values.columns, F.inline(F.array(F.struct("change", "change_pct"))))
 
 
 def daily_valuations(ticks: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ def test_valuation_gate_and_sums_share_one_shuffle(spark):
     assert not re.search(r"hashpartitioning\(investor_id#\d+, portfolio_id#\d+, as_of#\d+", plan)
 
 
+@pytest.mark.parametrize("name", ["portfolio_value"])
+def test_positions_are_shuffled_as_months(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    # Rows for single days are made from a month's prices after the last shuffle, at the top of the plan.
+    assert "Generate explode(arrays_zip(" in plan
+    assert "Exchange" not in plan[: plan.index("Generate explode(arrays_zip(")]
+
+
 def test_no_single_partition_windows_in_batch_jobs(spark):
     for name in ("daily_change", "nav_from_ticks", "ordered_history", "portfolio_analysis"):
         assert "SinglePartition" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))), name
