@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from navflow.config import MONEY
 from navflow.functions import is_trading_day
-from navflow.operators.joins import salted_join
-from navflow.operators.pricing import K, held_prices, trading_day_ticks
+from navflow.operators.pricing import K, held_prices, priced_holdings, trading_day_ticks
 
 
 def carried_prices(prices: DataFrame, until: DataFrame) -> DataFrame:
@@ -31,10 +30,10 @@ def estimated_valuations(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     """
     until = trading_day_ticks(ticks.select("as_of")).agg(F.max("as_of").alias("last_day"))
     held = holdings.join(holdings.groupBy(*K).agg(F.count("*").alias("tickers")), K)
-    priced = salted_join(held, carried_prices(held_prices(ticks, holdings), until), ["ticker"], spread_by=K)
+    priced = priced_holdings(held, carried_prices(held_prices(ticks, holdings), until), K)
     value, old = F.col("quantity") * F.col("price"), F.col("price_day") < F.col("as_of")
-    days = priced.groupBy(*K, "as_of").agg(
+    days = priced.groupBy(*K, "month", "as_of").agg(
         F.sum(value).try_cast(MONEY).alias("value"), F.coalesce(F.sum(F.when(old, value)), F.lit(0)).try_cast(MONEY).alias("carried_value"),
         F.count(F.when(old, 1)).alias("carried"), F.min("price_day").alias("oldest_price_day"), F.count("*").alias("n"), F.max("tickers").alias("tickers"),
     )
-    return days.filter(F.col("n") == F.col("tickers")).drop("n", "tickers")
+    return days.filter(F.col("n") == F.col("tickers")).drop("month", "n", "tickers")

@@ -45,7 +45,7 @@ def test_valuation_gate_and_sums_share_one_shuffle(spark):
     assert not re.search(r"hashpartitioning\(investor_id#\d+, portfolio_id#\d+, as_of#\d+", plan)
 
 
-@pytest.mark.parametrize("name", ["portfolio_value"])
+@pytest.mark.parametrize("name", ["portfolio_value", "estimated_valuations"])
 def test_positions_are_shuffled_as_months(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     # Rows for single days are made from a month's prices after the last shuffle, at the top of the plan.
