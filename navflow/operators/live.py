@@ -24,8 +24,12 @@ from navflow.operators.joins import bounded_broadcast
 from navflow.operators.pricing import K, add_daily_change
 from navflow.runtime import ship_package
 
-# Ticks and holdings that one task values at a time, as far as single days allow.
-GROUP_ROWS = 20_000
+# Holdings of the investors that are valued together.
+GROUP_HOLDINGS = 100_000
+
+# Ticks, and prices of holdings, that one task has at a time, as far as single days allow.
+GROUP_TICKS = 500_000
+GROUP_PRICES = 1_000_000
 
 EMISSIONS = "investor_id string, portfolio_id string, as_of date, value decimal(18,2), emit_seq long"
 QUOTES = "seq long, ticker string, as_of date, price decimal(12,2)"
@@ -49,13 +53,19 @@ def value_days(events: pd.DataFrame, holdings: pd.DataFrame) -> pd.DataFrame:
     """All valuations that the ticks of some days fire, for the investors of ``holdings``.
 
     ``events`` has ticks (``day``, ``ticker``, ``seq``, ``cents``) and the last valuations before
-    them (``day``, ``investor_id``, ``seq``); the column that a row lacks is null.
+    them (``day``, ``investor_id``, ``seq``); the column that a row lacks is null.  ``holdings`` has one row for each
+    portfolio (``investor_id``, ``portfolio_id``), with its ``tickers`` and their ``quantities``.
     """
     past = events["ticker"].isna()
     ticks, fired = events[~past], events[past]
     if ticks.empty or holdings.empty:
         return pd.DataFrame()
-    held = holdings.sort_values(["investor_id", "portfolio_id"], kind="stable")
+    owned = holdings.sort_values(["investor_id", "portfolio_id"], kind="stable")
+    each = owned["tickers"].map(len).to_numpy()
+    held = pd.DataFrame({
+        **{c: np.repeat(owned[c].to_numpy(object), each) for c in K},
+        "ticker": np.concatenate(owned["tickers"].to_list()), "quantity": np.concatenate(owned["quantities"].to_list()),
+    })
     tickers = pd.Index(held["ticker"].unique())
     ticks = ticks[ticks["ticker"].isin(tickers)]
     if ticks.empty:
@@ -116,6 +126,16 @@ def value_days(events: pd.DataFrame, holdings: pd.DataFrame) -> pd.DataFrame:
     return result.astype({"cents": "Int64"})
 
 
+def groups_of(n_ticks: int, n_days: int, n_held: int) -> tuple[int, int]:
+    """How many groups investors are dealt to, and how many days of a group one task values at a time.
+
+    Ticks are copied to every group that needs them and holdings to every run of days, so groups are
+    as large and runs as long as a task's memory allows.
+    """
+    investors = -(-n_held // GROUP_HOLDINGS) or 1
+    return investors, max(1, min(GROUP_TICKS * n_days // max(1, n_ticks), GROUP_PRICES * investors // max(1, n_held)))
+
+
 def needed_ticks(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     """The ticks that can change a valuation: those on trading days, of tickers that somebody holds."""
     held = bounded_broadcast(holdings.select("ticker").distinct())
@@ -139,10 +159,7 @@ def fire_valuations(ticks: DataFrame, holdings: DataFrame, quotes: DataFrame | N
         day.alias("day"), "ticker", F.lit(None).cast("string").alias("investor_id"), "seq", (F.col("price") * 100).cast("long").alias("cents")
     )
     n_ticks, n_days = both.agg(F.count("*"), F.count_distinct("day")).first()
-    n_held = holdings.count()
-    # Investors are dealt to tasks, and each task gets as many days as keep it small.
-    investors = max(1, n_held // GROUP_ROWS)
-    span = max(1, min(GROUP_ROWS * n_days // max(1, n_ticks), 50 * GROUP_ROWS * investors // max(1, n_held)))
+    investors, span = groups_of(n_ticks, n_days, holdings.count())
     bucket = F.pmod(F.xxhash64("investor_id"), F.lit(investors)).cast("int")
     needed = holdings.select("ticker", bucket.alias("bucket")).distinct()
     events = both.join(bounded_broadcast(needed), "ticker")
@@ -153,8 +170,10 @@ def fire_valuations(ticks: DataFrame, holdings: DataFrame, quotes: DataFrame | N
         events = events.unionByName(past.withColumn("bucket", bucket))
     days = F.floor(F.col("day") / span).cast("int")
     events = events.withColumn("days", days)
-    owned = holdings.select("investor_id", "portfolio_id", "ticker", "quantity", bucket.alias("bucket"))
-    owned = owned.join(events.where("ticker is not null").select("bucket", F.col("days").alias("run")).distinct(), "bucket")
+    # Every run of days needs the holdings, so a portfolio's go as one row.
+    owned = holdings.groupBy(*K).agg(F.collect_list(F.struct("ticker", "quantity")).alias("held"))
+    owned = owned.select(*K, F.col("held.ticker").alias("tickers"), F.col("held.quantity").alias("quantities"), bucket.alias("bucket"))
+    owned = owned.crossJoin(F.broadcast(both.select(days.alias("run")).distinct()))
     found = events.groupBy("bucket", "days").cogroup(owned.groupBy("bucket", "run")).applyInPandas(value_days, _FIRED_SCHEMA)
     return found.select(
         *K, F.date_from_unix_date("day").alias("as_of"),

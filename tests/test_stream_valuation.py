@@ -9,6 +9,7 @@ import pytest
 
 from arrival_model import emissions
 from conftest import data_root
+from navflow.operators.live import groups_of
 from navflow.plans import stream_jobs
 from navflow.sources.tables import read_table
 
@@ -23,3 +24,11 @@ def test_stream_valuation_matches_model(spark, folder, scratch_dir):
     expected = Counter(emissions(ticks, holdings))
     got = Counter(tuple(r) for r in stream_jobs.stream_valuation_resume(spark, path, out_dir=scratch_dir).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("times", [1, 10, 60])
+def test_holdings_are_not_copied_for_nearly_every_day(times):
+    n_ticks, n_days, n_held = 3_000_000 * times, 3650, 18_000 * times
+    investors, span = groups_of(n_ticks, n_days, n_held)
+    assert n_held * n_days / span < 3 * n_ticks
+    assert n_held / investors <= 100_000 and span * n_held / investors <= 1_000_000
