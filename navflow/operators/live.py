@@ -204,9 +204,13 @@ def outdated_valuations(live: DataFrame, final: DataFrame) -> DataFrame:
     last one outdated.  NULL differs from any figure but not from NULL.
     """
     figures = ["value", "change", "change_pct"]
-    newest = live.groupBy(*K, "as_of").agg(F.max_by(F.struct(*figures), "emit_seq").alias("w"))
-    newest = newest.select(*K, "as_of", *[F.col(f"w.{c}").alias(f"live_{c}") for c in figures])
+    # Both are dealt to tasks by portfolio already, so that putting them together needs no shuffle, as a join would.
+    both = live.select(*K, "as_of", F.struct(*figures).alias("figures"), "emit_seq")
+    both = both.unionByName(final.select(*K, "as_of", F.struct(*figures).alias("figures"), F.lit(None).cast("long").alias("emit_seq")))
+    days = both.groupBy(*K, "as_of").agg(
+        F.max_by("figures", "emit_seq").alias("live"), F.max_by("figures", F.when(F.col("emit_seq").isNull(), 1)).alias("final")
+    ).where("live is not null and final is not null")
     same = F.lit(True)
     for c in figures:
-        same = same & F.col(f"live_{c}").eqNullSafe(F.col(c))
-    return newest.join(final, [*K, "as_of"]).where(~same).select(*K, "as_of", *[f"live_{c}" for c in figures], *figures)
+        same = same & F.col(f"live.{c}").eqNullSafe(F.col(f"final.{c}"))
+    return days.where(~same).select(*K, "as_of", *[F.col(f"live.{c}").alias(f"live_{c}") for c in figures], *[f"final.{c}" for c in figures])
