@@ -72,3 +72,9 @@ def test_stream_ticks_to_nav_matches_model(spark, folder, scratch_dir):
 def test_schemas_are_declared_for_every_input():
     assert set(SCHEMAS) >= {"ticks", "tick_messages", "holdings", "shares", "nav_history", "valuation_messages",
                             "investor_updates", "portfolio_updates", "portfolio_links"}
+
+
+def test_published_valuations_are_stored_compressed(spark, scratch_dir):
+    assert jobs.valuation_publish(spark, data_dir("sf0.001"), out_dir=scratch_dir).count()
+    parts = [name for name in os.listdir(scratch_dir) if name.startswith("part-")]
+    assert parts and all(name.endswith(".json.gz") for name in parts)
