@@ -18,7 +18,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 # Rows of the large side handled by one bucket of a salted key.
 ROWS_PER_BUCKET = 50_000
 
-# Buckets per key when the per-key counts are too many to broadcast.
+# Buckets per key when even the keys that need several are too many to broadcast.
 UNIFORM_BUCKETS = 32
 
 
@@ -51,7 +51,9 @@ def salted_join(
     inner join.
 
     The per-key bucket counts are broadcast when their number is proven
-    small; otherwise every key gets ``uniform_buckets`` buckets, so the join
+    small; otherwise only those of keys with more than one bucket, of which
+    there is at most one for each ``rows_per_bucket`` rows.  Should these be too
+    many as well, every key gets ``uniform_buckets`` buckets, so the join
     never shuffles on a bare key that one hot key could dominate.
     """
     spread = spread_by or [c for c in big.columns if c not in keys]
@@ -59,10 +61,15 @@ def salted_join(
         big.groupBy(*keys).count()
         .select(*keys, F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_bucket))).cast("int").alias("_buckets"))
     )
+    hot = buckets.where("_buckets > 1")
     if is_small(buckets):
         buckets = F.broadcast(buckets)
         big_b = big.join(buckets, keys)
         other_b = other.join(buckets, keys)
+    elif is_small(hot):
+        one = {"_buckets": F.coalesce("_buckets", F.lit(1))}
+        big_b = big.join(F.broadcast(hot), keys, "left").withColumns(one)
+        other_b = other.join(F.broadcast(hot), keys, "left").withColumns(one)
     else:
         big_b = big.withColumn("_buckets", F.lit(uniform_buckets))
         other_b = other.withColumn("_buckets", F.lit(uniform_buckets))

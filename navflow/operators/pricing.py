@@ -96,7 +96,7 @@ def priced_holdings(holdings: DataFrame, prices: DataFrame, by: list[str]) -> Da
     each = [c for c in prices.columns if c != "ticker"]
     months = prices.groupBy("ticker", F.trunc("as_of", "month").alias("as_of")).agg(F.collect_list(F.struct(*each)).alias("_days"))
     months = months.select("ticker", "as_of", *[F.col(f"_days.{c}").alias(f"_{c}") for c in each])
-    joined = salted_join(holdings, months, ["ticker"], spread_by=K).repartition(*by, "as_of")
+    joined = salted_join(holdings, months, ["ticker"], spread_by=[c for c in K if c in holdings.columns]).repartition(*by, "as_of")
     days = F.arrays_zip(*[F.col(f"_{c}") for c in each])
     joined = joined.select(*holdings.columns, F.col("as_of").alias("month"), F.explode(days).alias("_day"))
     return joined.select(*holdings.columns, "month", *[F.col(f"_day._{c}").alias(c) for c in each])
@@ -172,12 +172,11 @@ def investor_coverage(prices: DataFrame, holdings: DataFrame) -> DataFrame:
     req = required_tickers(holdings)
     n_req = req.groupBy("investor_id").agg(F.count(F.lit(1)).cast("int").alias("n_tickers"))
     req = req.join(n_req, "investor_id")
-    hits = salted_join(req, prices, ["ticker"], spread_by=["investor_id"])
-    hits = hits.repartition("investor_id", "as_of")
-    return hits.groupBy("investor_id", "as_of").agg(
+    hits = priced_holdings(req, prices.select("ticker", "as_of"), ["investor_id"])
+    return hits.groupBy("investor_id", "month", "as_of").agg(
         F.count(F.lit(1)).cast("int").alias("n_priced"),
         F.max("n_tickers").alias("n_tickers"),
-    )
+    ).drop("month")
 
 
 def complete_days(ticks: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -128,6 +128,17 @@ def test_uniform_salting_when_keys_are_many(spark, monkeypatch):
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in big.join(other, "k").collect())
 
 
+def test_of_many_keys_only_hot_ones_are_salted(spark, monkeypatch):
+    from navflow.operators import joins
+
+    monkeypatch.setattr(joins.is_small, "__defaults__", (3,))
+    big = spark.range(0, 3000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 20).cast("string").alias("k"), F.col("id"))
+    other = spark.createDataFrame([("0", 1), ("0", 2), ("1", 3), ("x", 4)], "k string, v int")
+    # No row could be copied so many times.
+    out = joins.salted_join(big, other, ["k"], rows_per_bucket=100, uniform_buckets=2**31 - 1)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in big.join(other, "k").collect())
+
+
 def test_dimension_reload_changes_nothing(spark):
     folder = data_dir(SMALL)
     feed = read_table(spark, folder, "investor_updates")
