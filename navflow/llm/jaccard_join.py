@@ -9,8 +9,10 @@ any common order; only texts that do are compared.
 * A rare shingle is a key by itself.  Common ones are keys only in pairs: the
   prefix grows until it makes up for the shingle that each group of pairs can
   lose without leaving a shared pair.
-* Texts that are connected by shared keys are compared exactly, in blocks of
-  bounded size.
+* Among many texts, keys shared by chance connect most of them.  So texts with
+  shared keys are first compared by short sketches, which tell how much two sets
+  differ at least.
+* Texts that are still connected are compared exactly, in blocks of bounded size.
 
 The table and the keys decide how much work there is, never which links exist.
 """
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navflow.llm.common import connected_components, stored
@@ -44,6 +46,10 @@ PAIRS_FROM_CLASS = 11
 BLOCK_DOCS = 2000
 BLOCK_SHINGLES = 4_000_000
 
+# Texts and 64-bit words of their sketches that one task compares, at most two blocks of these.
+SKETCH_DOCS = 50_000
+SKETCH_WORDS = 10_000_000
+
 # Shingles that are counted together.
 RANGE_SHINGLES = 1_000_000
 
@@ -139,6 +145,22 @@ def keys_of(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarra
     return np.unique(np.concatenate(keys))
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each remainder of the hashes, set if an odd number of them leave it.
+
+    The sketches of two sets differ in at most as many bits as the sets do in shingles.  There are more bits than
+    shingles, a power of two.
+    """
+    bits = max(64, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles & _U(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same set with fewer bits."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def _sets_and_keys(words_per_shingle: int, percent: int, table):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, docs = table.value
@@ -150,11 +172,11 @@ def _sets_and_keys(words_per_shingle: int, percent: int, table):
                 if len(common):
                     where = np.minimum(np.searchsorted(common, words), len(common) - 1)
                     count = np.where(common[where] == words, docs[where], 0)
-                sizes, digests, keys = [], [], []
+                sizes, digests, sketches, keys = [], [], [], []
                 for a, b in zip(first[:-1], first[1:]):
                     size = min(words_per_shingle, b - a)
                     if not size:
-                        sizes.append(0), digests.append(None), keys.append(None)
+                        sizes.append(0), digests.append(None), sketches.append(None), keys.append(None)
                         continue
                     hashes, which = shingle_hashes(words[a:b], words_per_shingle, index=True)
                     rarity = count[a + which]
@@ -162,11 +184,12 @@ def _sets_and_keys(words_per_shingle: int, percent: int, table):
                         rarity = np.minimum(rarity, count[a + which + i])
                     sizes.append(len(hashes))
                     digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
+                    sketches.append(sketch_of(hashes).tobytes())
                     keys.append(keys_of(hashes, rarity, percent).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                    [ids.slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
                      pa.array([0 if k is None else len(k) for k in keys], pa.int32()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "n_keys", "keys"],
+                    ["doc_id", "n_shingles", "digest", "sketch", "n_keys", "keys"],
                 )
 
     return run
@@ -250,6 +273,82 @@ def _sharing(entries: pa.Table) -> pa.Table:
     return pa.table({"a": first[new], "b": docs[new]})
 
 
+def _alike_rows(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one it is connected with, through sets whose sketches allow them to be similar; ``sizes`` ascend."""
+    root, left = np.arange(len(sizes)), np.arange(len(sizes))  # left: those not reached yet
+    while len(left):
+        first, todo, left = left[0], [left[0]], left[1:]
+        while todo and len(left):
+            row = todo.pop()
+            # Similar sets have similar sizes.
+            a = np.searchsorted(left, np.searchsorted(sizes, -(-percent * sizes[row] // 100)))
+            b = np.searchsorted(left, np.searchsorted(sizes, 100 * sizes[row] // percent, "right"))
+            near = left[a:b]
+            apart = np.bitwise_count(sketches[near] ^ sketches[row]).sum(axis=1, dtype=np.int64)
+            # Of sets that are similar enough, apart / (size + size) <= (100 - percent) / (100 + percent).
+            reached = (100 + percent) * apart <= (100 - percent) * (sizes[near] + sizes[row])
+            if reached.any():
+                new = near[reached]
+                root[new] = first
+                todo.extend(new.tolist())
+                left = np.concatenate([left[:a], near[~reached], left[b:]])
+    return root
+
+
+def _alike(percent: int):
+    """Connects the texts of each ``group`` whose sketches don't rule out that they are similar enough."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("group", "ascending"), ("n_shingles", "ascending")])
+        group, ids, sizes = (table[c].to_numpy() for c in ("group", "doc_id", "n_shingles"))
+        sketches = [np.frombuffer(s, np.uint64) for s in table["sketch"].to_pylist()]
+        root = np.arange(len(ids))
+        cuts = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(group)]
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if b - a > 1:
+                words = len(sketches[a])  # that of the smallest set
+                root[a:b] = a + _alike_rows(sizes[a:b], np.stack([_folded(s, words) for s in sketches[a:b]]), percent)
+        linked = root != np.arange(len(root))
+        return pa.table({"a": ids[root[linked]], "b": ids[linked]})
+
+    return run
+
+
+def _in_blocks(texts: DataFrame, size: Column, most_docs: int, most_size: int) -> DataFrame:
+    """Adds ``blocks``: into how many blocks each ``component`` is cut, so that a block has about ``most_docs`` texts and ``most_size`` at most."""
+    large = texts.groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / most_docs), F.ceil(F.sum(size) / most_size)).cast("int").alias("blocks")
+    ).where("blocks > 1")
+    return texts.join(bounded_broadcast(stored(large, "large-groups")), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+
+
+def _every_two_blocks(texts: DataFrame) -> DataFrame:
+    """Copies texts so that every two blocks of a component meet: those of blocks ``i`` and ``j``."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    copies = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return copies.withColumns({"i": F.least(block, "other"), "j": F.greatest(block, "other")}).drop("blocks", "other")
+
+
+def candidate_groups(sharing: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Groups of texts (``doc_id``, ``n_shingles``, ``component``) outside of which no two are similar enough.
+
+    ``sharing`` connects texts with a shared key (``a``, ``b``), and ``sets`` has ``doc_id``, ``n_shingles`` and ``sketch``.
+    """
+    sets = sets.select("doc_id", "n_shingles", "sketch")
+    texts = connected_components(sharing).withColumnRenamed("node", "doc_id").join(sets, "doc_id")
+    texts = stored(texts, "sharing-keys")
+    tasks = max(32, texts.count() // SKETCH_DOCS)
+    texts = _every_two_blocks(_in_blocks(texts, F.length("sketch") / 8, SKETCH_DOCS, SKETCH_WORDS))
+    # Similar sets have a size class in common, as in keys_of.
+    least = F.length(F.bin(F.ceil(F.col("n_shingles") * percent / 100)))
+    texts = texts.withColumn("class", F.explode(F.sequence(least, F.length(F.bin("n_shingles")))))
+    # Most groups are tiny, so a task takes many at a time.  Groups with equal hashes would only be compared together.
+    texts = texts.select("doc_id", "n_shingles", "sketch", F.xxhash64("component", "class", "i", "j").alias("group"))
+    alike = texts.groupBy(F.pmod("group", F.lit(tasks))).applyInArrow(_alike(percent), "a long, b long")
+    groups = stored(connected_components(alike), "candidates").withColumnRenamed("node", "doc_id")
+    return groups.join(sets.select("doc_id", "n_shingles"), "doc_id")
+
+
 def _shingle_sets(words_per_shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -345,7 +444,7 @@ def near_duplicate_classes(docs: DataFrame, words_per_shingle: int = 5, percent:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = spark.sparkContext.broadcast(common_words(texts.select("text")))
     sets = stored(
-        texts.mapInArrow(_sets_and_keys(words_per_shingle, percent, table), "doc_id long, n_shingles long, digest binary, n_keys int, keys array<long>"),
+        texts.mapInArrow(_sets_and_keys(words_per_shingle, percent, table), "doc_id long, n_shingles long, digest binary, sketch binary, n_keys int, keys array<long>"),
         "shingle-sets",
     )
     # Texts with the same set: the smallest id stands for all of them.
@@ -357,22 +456,12 @@ def near_duplicate_classes(docs: DataFrame, words_per_shingle: int = 5, percent:
     dealt = known.select("doc_id", "keys").mapInArrow(_deal(ranges), "range int, n int, keys binary, least long, docs binary")
     sharing = dealt.groupBy("range").applyInArrow(_sharing, "a long, b long")
     sharing = sharing.join(equal.select(F.col("first_id").alias("b")), "b", "left_semi")
-    candidates = stored(connected_components(sharing), "candidates")
+    candidates = stored(candidate_groups(sharing, known, percent), "candidates")
 
     # Groups too large for one task are cut into blocks, and every two blocks meet.
-    sizes = candidates.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    ).where("blocks > 1")
-    placed = candidates.join(bounded_broadcast(stored(sizes, "large-groups")), "component", "left").select(
-        F.col("node").alias("doc_id"), "component", F.coalesce("blocks", F.lit(1)).alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    compared = (
-        texts.join(bounded_broadcast(stored(placed, "compared")), "doc_id")
-        .mapInArrow(_shingle_sets(words_per_shingle), "doc_id long, component long, blocks int, shingles binary")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "shingles", "component", F.least(block, "other").alias("i"), F.greatest(block, "other").alias("j"))
-    )
+    placed = _in_blocks(candidates, F.col("n_shingles"), BLOCK_DOCS, BLOCK_SHINGLES).drop("n_shingles")
+    compared = texts.join(bounded_broadcast(stored(placed, "compared")), "doc_id").select("doc_id", "component", "blocks", "text")
+    compared = _every_two_blocks(compared.mapInArrow(_shingle_sets(words_per_shingle), "doc_id long, component long, blocks int, shingles binary"))
     links = compared.groupBy("component", "i", "j").applyInArrow(_links(percent), "a long, b long")
     classes = stored(connected_components(links), "classes")
     firsts = equal.select("digest", "first_id").join(classes.withColumnRenamed("node", "first_id"), "first_id", "left")

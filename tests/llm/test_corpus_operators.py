@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from navflow.llm import jobs
 from navflow.llm.fingerprints import fingerprint_edits
-from navflow.llm.jaccard_join import _deal, _sharing, keys_of, near_duplicate_classes
+from navflow.llm.jaccard_join import _deal, _sharing, candidate_groups, keys_of, near_duplicate_classes, sketch_of
 from navflow.llm.language import fit_languages, identify_languages, sample_shares
 from navflow.llm.line_dedup import remove_repeated_lines
 from navflow.llm.mixing import mix_sources, mixed_documents, permuted, plan_mix, target_sizes
@@ -364,6 +364,23 @@ def test_similar_sets_share_a_key(percent):
             assert np.intersect1d(keys_of(universe[x], rarity[x], percent), keys_of(universe[y], rarity[y], percent)).size
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_keys_shared_by_chance_put_no_texts_in_a_group(spark, monkeypatch, percent):
+    monkeypatch.setattr("navflow.llm.jaccard_join.SKETCH_DOCS", 30)
+    random = np.random.default_rng(percent)
+    sets = []
+    for _ in range(60):
+        first = random.integers(0, 2**64, int(np.exp(random.uniform(3, 7))), dtype=np.uint64)
+        sets += [first, first[int(len(first) * random.uniform(0, 0.3)) :]]
+    rows = [(i, len(s), bytearray(sketch_of(s).tobytes())) for i, s in enumerate(sets)]
+    sharing = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "a long, b long")
+    found = candidate_groups(sharing, spark.createDataFrame(rows, "doc_id long, n_shingles long, sketch binary"), percent)
+    group = {r["doc_id"]: r["component"] for r in found.collect()}
+    similar = [i for i in range(0, len(sets), 2) if 100 * len(sets[i + 1]) >= percent * len(sets[i])]
+    assert 10 < len(similar) < 60 and all(group[i] == group[i + 1] == i for i in similar)
+    assert all(c == i - i % 2 for i, c in group.items())
+
+
 # --- Mixing -----------------------------------------------------------------
 
 
