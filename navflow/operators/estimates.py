@@ -30,7 +30,7 @@ def estimated_valuations(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     """
     until = trading_day_ticks(ticks.select("as_of")).agg(F.max("as_of").alias("last_day"))
     held = holdings.join(holdings.groupBy(*K).agg(F.count("*").alias("tickers")), K)
-    priced = priced_holdings(held, carried_prices(held_prices(ticks, holdings), until), K)
+    priced = priced_holdings(held, carried_prices(held_prices(ticks, holdings), until), [*K, "month"])
     value, old = F.col("quantity") * F.col("price"), F.col("price_day") < F.col("as_of")
     days = priced.groupBy(*K, "month", "as_of").agg(
         F.sum(value).try_cast(MONEY).alias("value"), F.coalesce(F.sum(F.when(old, value)), F.lit(0)).try_cast(MONEY).alias("carried_value"),

@@ -4,15 +4,15 @@ The batch plan is::
 
     ticks -> trading days -> held tickers -> latest price per (as_of, ticker)
           -> one row per ticker and month -> salted join to holdings
-          -> shuffle by (investor_id, month): positions, portfolio sums + completeness gate
-          -> shuffle by (investor_id, portfolio_id): change against the
-             previous valued day
+          -> shuffle by investor_id: positions, portfolio sums + completeness gate,
+             change against the previous valued day
 
 The latest-price aggregate is combined map-side, so a heavily quoted ticker
 collapses to one row per day and task before it is shuffled.  The position
-join splits tickers that many portfolios hold (see ``salted_join``).  Sums and
-the gate share one shuffle keyed by investor and month: the month in the
-key spreads even a very large investor over many tasks.
+join splits tickers that many portfolios hold (see ``salted_join``).  Sums, the
+gate and changes share one shuffle keyed by investor.  Where an investor has very many
+holdings, or only values are wanted, the month joins the key, which spreads even a very
+large investor over many tasks; changes then need a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from navflow.operators.joins import bounded_broadcast, salted_join
 
 K = ["investor_id", "portfolio_id"]
 
+# Most holdings of an investor whose days are all valued in one task.
+INVESTOR_HOLDINGS = 10_000
+
 
 def trading_day_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks dated Monday to Friday and not on a fixed holiday; copies kept."""
@@ -88,21 +91,23 @@ def position_values(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def priced_holdings(holdings: DataFrame, prices: DataFrame, by: list[str]) -> DataFrame:
-    """``holdings`` on each day their ticker has a price, with the other columns of ``prices``; dealt to tasks by ``by`` and ``month``.
+    """``holdings`` on each day their ticker has a price, with the other columns of ``prices``; dealt to tasks by ``by``.
+
+    ``by`` has columns of ``holdings``, and ``month`` if each month may go to another task.
 
     A ticker's prices of a month are joined and shuffled as one row, so that the rows of single days, by far the
-    most, are only made where they are used.  Group by ``by``, ``month`` and more to use them without another shuffle.
+    most, are only made where they are used.  Group by ``by`` and more to use them without another shuffle.
     """
     each = [c for c in prices.columns if c != "ticker"]
     months = prices.groupBy("ticker", F.trunc("as_of", "month").alias("as_of")).agg(F.collect_list(F.struct(*each)).alias("_days"))
     months = months.select("ticker", "as_of", *[F.col(f"_days.{c}").alias(f"_{c}") for c in each])
-    joined = salted_join(holdings, months, ["ticker"], spread_by=[c for c in K if c in holdings.columns]).repartition(*by, "as_of")
+    joined = salted_join(holdings, months, ["ticker"], spread_by=[c for c in K if c in holdings.columns]).repartition(*["as_of" if c == "month" else c for c in by])
     days = F.arrays_zip(*[F.col(f"_{c}") for c in each])
     joined = joined.select(*holdings.columns, F.col("as_of").alias("month"), F.explode(days).alias("_day"))
     return joined.select(*holdings.columns, "month", *[F.col(f"_day._{c}").alias(c) for c in each])
 
 
-def complete_portfolio_days(prices: DataFrame, holdings: DataFrame, *more: Column) -> DataFrame:
+def complete_portfolio_days(prices: DataFrame, holdings: DataFrame, *more: Column, days_together: bool = False) -> DataFrame:
     """The exact ``value`` of each portfolio on its investor's complete days, from a price table ``(as_of, ticker, price)``.
 
     An investor-day is complete when every holding row of the investor is
@@ -112,10 +117,14 @@ def complete_portfolio_days(prices: DataFrame, holdings: DataFrame, *more: Colum
     other portfolios too.
 
     ``more`` are further named aggregates over a portfolio's ``ticker``, ``quantity`` and ``price`` on the day.
+    With ``days_together`` one task gets all days of an investor, unless it has too many holdings, so that
+    windows and groups over a portfolio's days need no further shuffle.
     """
     inv_rows = holdings.groupBy("investor_id").agg(F.count(F.lit(1)).alias("n_inv_rows"))
     h = holdings.join(inv_rows, "investor_id")
-    pos = priced_holdings(h, prices.select("as_of", "ticker", "price"), ["investor_id"])
+    together = days_together and inv_rows.where(F.col("n_inv_rows") > INVESTOR_HOLDINGS).isEmpty()
+    by = ["investor_id"] if together else ["investor_id", "month"]
+    pos = priced_holdings(h, prices.select("as_of", "ticker", "price"), by)
     per_port = pos.groupBy(*K, "month", "as_of").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("value"),
         *more,
@@ -127,9 +136,9 @@ def complete_portfolio_days(prices: DataFrame, holdings: DataFrame, *more: Colum
     return gated.filter(F.col("n_inv_priced") == F.col("n_inv_rows")).drop("month", "n_inv_priced", "n_inv_rows", "n_priced")
 
 
-def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame) -> DataFrame:
+def portfolio_value_from_prices(prices: DataFrame, holdings: DataFrame, days_together: bool = False) -> DataFrame:
     """Gated portfolio values as money from a price table ``(as_of, ticker, price)``."""
-    return complete_portfolio_days(prices, holdings).select(*K, "as_of", F.col("value").try_cast(MONEY).alias("value"))
+    return complete_portfolio_days(prices, holdings, days_together=days_together).select(*K, "as_of", F.col("value").try_cast(MONEY).alias("value"))
 
 
 def portfolio_value(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -159,7 +168,7 @@ def add_daily_change(values: DataFrame, order: str = "as_of", keys: list[str] =
 
 def daily_valuations(ticks: DataFrame, holdings: DataFrame) -> DataFrame:
     """Value, change and percent change per portfolio and valued day."""
-    return add_daily_change(portfolio_value(ticks, holdings)).select(
+    return add_daily_change(portfolio_value_from_prices(held_prices(ticks, holdings), holdings, days_together=True)).select(
         *K, "as_of", "value", "change", "change_pct"
     )
 
@@ -172,7 +181,7 @@ def investor_coverage(prices: DataFrame, holdings: DataFrame) -> DataFrame:
     req = required_tickers(holdings)
     n_req = req.groupBy("investor_id").agg(F.count(F.lit(1)).cast("int").alias("n_tickers"))
     req = req.join(n_req, "investor_id")
-    hits = priced_holdings(req, prices.select("ticker", "as_of"), ["investor_id"])
+    hits = priced_holdings(req, prices.select("ticker", "as_of"), ["investor_id", "month"])
     return hits.groupBy("investor_id", "month", "as_of").agg(
         F.count(F.lit(1)).cast("int").alias("n_priced"),
         F.max("n_tickers").alias("n_tickers"),

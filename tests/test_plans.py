@@ -45,6 +45,17 @@ def test_valuation_gate_and_sums_share_one_shuffle(spark):
     assert not re.search(r"hashpartitioning\(investor_id#\d+, portfolio_id#\d+, as_of#\d+", plan)
 
 
+@pytest.mark.parametrize("name", ["daily_change", "monthly_nav_from_ticks"])
+def test_days_of_a_portfolio_are_not_shuffled_again(spark, monkeypatch, name):
+    job = getattr(jobs, name)
+    found = job(spark, data_dir("sf0.001"))
+    assert "hashpartitioning(investor_id" in _plan(found)
+    assert "Exchange" not in _plan(found).split("Generate explode(arrays_zip(")[0]
+    # Investors with too many holdings for one task give the same rows.
+    monkeypatch.setattr("navflow.operators.pricing.INVESTOR_HOLDINGS", 1)
+    assert sorted(map(str, job(spark, data_dir("sf0.001")).collect())) == sorted(map(str, found.collect()))
+
+
 @pytest.mark.parametrize("name", ["portfolio_value", "estimated_valuations"])
 def test_positions_are_shuffled_as_months(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
