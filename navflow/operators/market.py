@@ -36,7 +36,7 @@ def market_comparison(prices: DataFrame, holdings: DataFrame, listings: DataFram
     those of the index, ``correlation`` is Pearson's; both are NULL where either side never varies (``beta``: the
     index).  Changes from values of 0 or less have no percentage and are left out.
     """
-    values = complete_portfolio_days(prices, holdings).withColumn("value", F.col("value").cast("double"))
+    values = complete_portfolio_days(prices, holdings, days_together=True).withColumn("value", F.col("value").cast("double"))
     # One row a day: small however large the feed.
     values = values.join(F.broadcast(market_index(prices, listings)), "as_of")
     before = F.lag(F.struct("value", "index")).over(Window.partitionBy(*K).orderBy("as_of"))
