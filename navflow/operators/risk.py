@@ -28,7 +28,7 @@ def portfolio_risk(prices: DataFrame, holdings: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("ticker", "quantity", (F.col("price") * 100).cast("long").alias("cents")))),
         lambda p: F.struct(p["quantity"].alias("quantity"), p["cents"].alias("cents")),
     )
-    days = complete_portfolio_days(prices, holdings, held.alias("held"), (F.min("price") > 0).alias("priced"))
+    days = complete_portfolio_days(prices, holdings, held.alias("held"), (F.min("price") > 0).alias("priced"), days_together=True)
     in_order = Window.partitionBy(*K).orderBy("as_of")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = days.select(

@@ -45,7 +45,7 @@ def test_valuation_gate_and_sums_share_one_shuffle(spark):
     assert not re.search(r"hashpartitioning\(investor_id#\d+, portfolio_id#\d+, as_of#\d+", plan)
 
 
-@pytest.mark.parametrize("name", ["daily_change", "monthly_nav_from_ticks"])
+@pytest.mark.parametrize("name", ["daily_change", "monthly_nav_from_ticks", "portfolio_risk"])
 def test_days_of_a_portfolio_are_not_shuffled_again(spark, monkeypatch, name):
     job = getattr(jobs, name)
     found = job(spark, data_dir("sf0.001"))
