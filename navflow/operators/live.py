@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from navflow.config import MONEY
 from navflow.functions import is_trading_day
-from navflow.operators.joins import bounded_broadcast
+from navflow.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from navflow.operators.pricing import K, add_daily_change
 from navflow.runtime import ship_package
 
@@ -159,7 +159,8 @@ def fire_valuations(ticks: DataFrame, holdings: DataFrame, quotes: DataFrame | N
         day.alias("day"), "ticker", F.lit(None).cast("string").alias("investor_id"), "seq", (F.col("price") * 100).cast("long").alias("cents")
     )
     n_ticks, n_days = both.agg(F.count("*"), F.count_distinct("day")).first()
-    investors, span = groups_of(n_ticks, n_days, holdings.count())
+    n_held = holdings.count()
+    investors, span = groups_of(n_ticks, n_days, n_held)
     bucket = F.pmod(F.xxhash64("investor_id"), F.lit(investors)).cast("int")
     needed = holdings.select("ticker", bucket.alias("bucket")).distinct()
     events = both.join(bounded_broadcast(needed), "ticker")
@@ -170,10 +171,14 @@ def fire_valuations(ticks: DataFrame, holdings: DataFrame, quotes: DataFrame | N
         events = events.unionByName(past.withColumn("bucket", bucket))
     days = F.floor(F.col("day") / span).cast("int")
     events = events.withColumn("days", days)
-    # Every run of days needs the holdings, so a portfolio's go as one row.
+    # Every run of days needs the holdings.  They join the runs where these are valued, so that no copies are shuffled.
     owned = holdings.groupBy(*K).agg(F.collect_list(F.struct("ticker", "quantity")).alias("held"))
     owned = owned.select(*K, F.col("held.ticker").alias("tickers"), F.col("held.quantity").alias("quantities"), bucket.alias("bucket"))
-    owned = owned.crossJoin(F.broadcast(both.select(days.alias("run")).distinct()))
+    runs = both.select(days.alias("run")).distinct().crossJoin(F.broadcast(spark.range(investors).select(F.col("id").cast("int").alias("bucket"))))
+    # Merged by the few bytes of their ticks, many groups would be too much for a task to sort, so then all partitions stay.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    apart = [tasks] if 4 * investors * n_days // span >= tasks else []
+    owned = runs.repartition(*apart, "bucket", "run").join(F.broadcast(owned) if n_held <= BROADCAST_MAX_ROWS else owned, "bucket")
     found = events.groupBy("bucket", "days").cogroup(owned.groupBy("bucket", "run")).applyInPandas(value_days, _FIRED_SCHEMA)
     return found.select(
         *K, F.date_from_unix_date("day").alias("as_of"),

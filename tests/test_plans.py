@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
+from navflow.operators.live import fire_valuations, needed_ticks
 from navflow.plans import jobs
+from navflow.sources.tables import read_table
 
 JVM_ONLY = [
     "daily_change", "nav_from_ticks", "monthly_nav_from_ticks", "complete_days", "portfolio_analysis",
@@ -36,8 +40,6 @@ def test_scans_read_only_needed_columns(spark):
 
 
 def test_valuation_gate_and_sums_share_one_shuffle(spark):
-    import re
-
     plan = _plan(jobs.portfolio_value(spark, data_dir("sf0.001")))
     # Positions are shuffled once by (investor_id, as_of); the per-portfolio
     # sum and the investor-day gate both run on that partitioning.
@@ -67,3 +69,12 @@ def test_positions_are_shuffled_as_months(spark, name):
 def test_no_single_partition_windows_in_batch_jobs(spark):
     for name in ("daily_change", "nav_from_ticks", "ordered_history", "portfolio_analysis"):
         assert "SinglePartition" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))), name
+
+
+@pytest.mark.parametrize("prices", [20_000, 100])  # a few runs of days, and more than there are partitions
+def test_live_valuation_shuffles_no_copies_of_holdings(spark, monkeypatch, prices):
+    monkeypatch.setattr("navflow.operators.live.GROUP_PRICES", prices)
+    ticks, holdings = (read_table(spark, data_dir("sf0.001"), name) for name in ("ticks", "holdings"))
+    plan = _plan(fire_valuations(needed_ticks(ticks, holdings), holdings))
+    above_copies = re.search(r"Sort \[bucket#\d+ ASC NULLS FIRST, run#.*?BroadcastHashJoin \[bucket#", plan, re.DOTALL)
+    assert above_copies and "Exchange" not in above_copies[0]
