@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from navflow.functions import is_trading_day
 from navflow.operators.joins import bounded_broadcast
 from navflow.operators.live import QUOTES
-from navflow.operators.pricing import K, add_daily_change, portfolio_value_from_prices
+from navflow.operators.pricing import K, add_daily_change, latest_values, portfolio_value_from_prices
 from navflow.streaming.ordered import DEFAULT_LAG, TICK_COLUMNS, OrderedFeed, StepTables
 
 DEFAULT_LATENESS_DAYS = 30
@@ -141,8 +141,7 @@ class DailyClosing:
         changed = add_daily_change(both).where(~F.col("_old")).select(*K, "as_of", "value", "change", "change_pct")
         self.tables.write("valuations", changed, step)
         new = self.tables.spark.read.schema(VALUATIONS).parquet(f"{self.tables.root}/valuations/step={step}")
-        newest = last.unionByName(new.select(*last.columns)).groupBy(*K).agg(F.max_by(F.struct("as_of", "value"), "as_of").alias("w"))
-        self.tables.write("last", newest.select(*K, "w.*"), step)
+        self.tables.write("last", latest_values(last.unionByName(new.select(*last.columns))), step)
 
     def valuations(self) -> DataFrame:
         """One row for each portfolio and closed day on which its whole investor was priced."""

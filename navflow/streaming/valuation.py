@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from navflow.operators.joins import bounded_broadcast
 from navflow.operators.live import EMISSIONS, QUOTES, add_emitted_change, fire_valuations, needed_ticks
-from navflow.operators.pricing import K
+from navflow.operators.pricing import latest_values
 from navflow.streaming.ordered import DEFAULT_LAG, OrderedFeed, StepTables
 
 VALUATIONS = ("investor_id string, portfolio_id string, as_of date, value decimal(18,2), "
@@ -57,8 +57,7 @@ class LiveValuation:
         last = self.tables.latest("last", EMISSIONS, step)
         self.tables.write("valuations", add_emitted_change(emitted, last), step)
         new = self.tables.spark.read.schema(VALUATIONS).parquet(f"{self.tables.root}/valuations/step={step}")
-        newest = last.unionByName(new.select(*last.columns)).groupBy(*K).agg(F.max_by(F.struct("as_of", "value", "emit_seq"), "emit_seq").alias("w"))
-        self.tables.write("last", newest.select(*K, "w.*"), step)
+        self.tables.write("last", latest_values(last.unionByName(new.select(*last.columns)), "emit_seq"), step)
         self.tables.write("quotes", ticks.groupBy("as_of", "ticker").agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price")), step)
         ticks.unpersist()
         if self.publish:

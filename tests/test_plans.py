@@ -8,6 +8,7 @@ import pytest
 
 from conftest import data_dir
 from navflow.operators.live import fire_valuations, needed_ticks
+from navflow.operators.pricing import latest_values
 from navflow.plans import jobs
 from navflow.sources.tables import read_table
 
@@ -78,3 +79,10 @@ def test_live_valuation_shuffles_no_copies_of_holdings(spark, monkeypatch, price
     plan = _plan(fire_valuations(needed_ticks(ticks, holdings), holdings))
     above_copies = re.search(r"Sort \[bucket#\d+ ASC NULLS FIRST, run#.*?BroadcastHashJoin \[bucket#", plan, re.DOTALL)
     assert above_copies and "Exchange" not in above_copies[0]
+
+
+def test_latest_values_are_found_without_a_sort(spark):
+    rows = [("i", "p", 1, 5.0), ("i", "p", 3, None), ("i", "p", 2, 7.0), ("i", "q", 1, 2.0)]
+    found = latest_values(spark.createDataFrame(rows, "investor_id string, portfolio_id string, emit_seq long, value double"), "emit_seq")
+    assert sorted(map(tuple, found.collect())) == [("i", "p", 3, None), ("i", "q", 1, 2.0)]
+    assert "Sort" not in _plan(found)
