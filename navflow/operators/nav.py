@@ -26,7 +26,8 @@ def newest_per_key(rows: DataFrame, order: str = "seq") -> DataFrame:
     """The row with the highest ``order`` value per key (NULL measures win too)."""
     cols = [c for c in rows.columns if c not in KEY]
     w = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
-    return rows.groupBy(*KEY).agg(w.alias("w")).select(*KEY, *[F.col(f"w.{c}").alias(c) for c in cols])
+    # Few keys repeat, so rows are shuffled before they're combined: no task sorts a whole file first.
+    return rows.repartition(*KEY).groupBy(*KEY).agg(w.alias("w")).select(*KEY, *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
 def _winners(batch: DataFrame) -> DataFrame:

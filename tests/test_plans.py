@@ -8,6 +8,7 @@ import pytest
 
 from conftest import data_dir
 from navflow.operators.live import fire_valuations, needed_ticks
+from navflow.operators.nav import newest_per_key
 from navflow.operators.pricing import latest_values
 from navflow.plans import jobs
 from navflow.sources.tables import read_table
@@ -86,3 +87,8 @@ def test_latest_values_are_found_without_a_sort(spark):
     found = latest_values(spark.createDataFrame(rows, "investor_id string, portfolio_id string, emit_seq long, value double"), "emit_seq")
     assert sorted(map(tuple, found.collect())) == [("i", "p", 3, None), ("i", "q", 1, 2.0)]
     assert "Sort" not in _plan(found)
+
+
+def test_nav_rows_are_shuffled_before_they_are_combined(spark):
+    history = read_table(spark, data_dir("sf0.001"), "nav_history").selectExpr("*", "1L AS seq")
+    assert "Aggregate" not in _plan(newest_per_key(history)).split("Exchange", 1)[1]
